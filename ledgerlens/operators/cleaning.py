@@ -1,11 +1,10 @@
 """Cleaning: which ledger rows count, and how uploaded text becomes typed purchases.
 
 Ledger copies: a transaction may be delivered more than once (exact copies, or
-re-deliveries that differ only in ``ingested_at``). Every ledger operator counts a
-transaction once by taking distinct rows over the columns it needs, without
-``ingested_at``. That shuffles on the row itself (transaction IDs are unique), so a
-customer holding a third of all rows does not land in one task; grouping by customer
-comes after, with a map-side partial aggregate.
+re-deliveries that differ only in ``ingested_at``). Every ledger operator first keeps
+the rows it may use, then one row per transaction_id. That shuffles on the transaction
+ID (unique apart from copies), so a customer holding a third of all rows does not land
+in one task; grouping by customer comes after, with a map-side partial aggregate.
 """
 
 from __future__ import annotations
@@ -25,14 +24,20 @@ def _has_amount():
 
 
 def once_per_transaction(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep one copy of each transaction, projected to ``columns`` (transaction_id added).
+    """Keep one row per transaction_id - its first arrival - projected to ``columns``.
 
-    Rows are hash-partitioned on the transaction ID before the distinct: IDs are unique
-    apart from the copies, so the shuffle is even however skewed customers are, and no
-    map-side pass is spent hashing rows that are almost all distinct already.
+    Copies normally carry equal values; when a re-delivery differs (say, a missing
+    amount), the earliest ``ingested_at`` wins, as in the merged ledger. Rows are
+    hash-partitioned on the transaction ID first: IDs are unique apart from the copies,
+    so the shuffle is even however skewed customers are, and the per-transaction choice
+    runs after the shuffle in parallel rather than in the scan tasks.
     """
-    cols = list(dict.fromkeys(["transaction_id", *columns]))
-    return rows.select(*cols).repartition("transaction_id").dropDuplicates()
+    cols = [c for c in dict.fromkeys(columns) if c != "transaction_id"]
+    first = F.min_by(F.struct(*cols), F.col("ingested_at"))
+    return (rows.select("transaction_id", *cols, "ingested_at")
+                .repartition("transaction_id")
+                .groupBy("transaction_id").agg(first.alias("_first"))
+                .select("transaction_id", *[F.col("_first")[c].alias(c) for c in cols]))
 
 
 def ledger_rows(ledger: DataFrame, columns: Sequence[str] = LEDGER_ROW_COLUMNS) -> DataFrame:

@@ -8,69 +8,6 @@ from pyspark.sql import functions as F
 from ledgerlens.sources.tables import read_ledger
 from ledgerlens.operators import value
 
-# Usable purchases (a date and a positive amount, each transaction once) to customer
-# values over a 12-month horizon and tiers from the 0.4 / 0.7 / 0.9 quantiles.
-HORIZON_CLV_SQL = """
-WITH rows AS (
-  SELECT DISTINCT transaction_id, customer_id, date, amount FROM purchase_ledger
-  WHERE date IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount) AND amount > 0
-), m AS (
-  SELECT customer_id, CAST(SUM(CAST(amount AS DECIMAL(18,4))) AS DOUBLE) AS total_revenue,
-         COUNT(*) AS purchase_count, MIN(date) AS first_date, MAX(date) AS last_date
-  FROM rows GROUP BY customer_id
-), f AS (
-  SELECT *, total_revenue / purchase_count AS avg_check,
-         round_even((last_date - first_date) / 30.44e0 * 10, 0) / 10 AS customer_age_months
-  FROM m
-), g AS (
-  SELECT *, CASE WHEN customer_age_months > 0 THEN purchase_count / customer_age_months
-                 ELSE purchase_count::DOUBLE END AS frequency_per_month
-  FROM f
-), c AS (
-  SELECT *, round_even(avg_check * frequency_per_month * 12e0 * 100, 0) / 100 AS clv FROM g
-), q AS (
-  SELECT quantile_cont(clv, 0.4) AS q40, quantile_cont(clv, 0.7) AS q70, quantile_cont(clv, 0.9) AS q90 FROM c
-)
-SELECT customer_id, clv, total_revenue, purchase_count, avg_check,
-       CASE WHEN clv >= q90 THEN 'VIP' WHEN clv >= q70 THEN 'High' WHEN clv >= q40 THEN 'Medium' ELSE 'Low' END AS tier,
-       customer_age_months, frequency_per_month
-FROM c, q
-"""
-
-# Ledger rows with a date and an amount (each transaction once) to the annual profile.
-ANNUAL_CLV_SQL = """
-WITH rows AS (
-  SELECT DISTINCT transaction_id, customer_id, segment, date, amount FROM purchase_ledger
-  WHERE date IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
-), m AS (
-  SELECT customer_id, CAST(SUM(CAST(amount AS DECIMAL(18,4))) AS DOUBLE) AS s, COUNT(*) AS frequency,
-         stddev_samp(amount) AS sd,
-         arg_min(segment, (date, transaction_id)) FILTER (WHERE segment IS NOT NULL) AS segment,
-         MIN(date) AS first_date, MAX(date) AS last_date
-  FROM rows GROUP BY customer_id
-), a AS (
-  SELECT customer_id, round_even(s * 100, 0) / 100 AS total_revenue,
-         round_even(s / frequency * 100, 0) / 100 AS avg_check, frequency,
-         round_even(sd * 100, 0) / 100 AS std_check, segment, first_date, last_date,
-         round_even((last_date - first_date) / 30.44e0 * 10, 0) / 10 AS lifetime_months
-  FROM m
-), b AS (
-  SELECT *, round_even(avg_check * (frequency / greatest(lifetime_months, 0.1e0)) * 12e0 * 100, 0) / 100 AS clv_simple,
-         round_even(total_revenue / greatest(lifetime_months, 0.1e0) * 12e0 * 1.1e0 * 100, 0) / 100 AS clv_with_trend
-  FROM a
-), q AS (
-  SELECT quantile_cont(clv_simple, 0.4) AS q40, quantile_cont(clv_simple, 0.7) AS q70,
-         quantile_cont(clv_simple, 0.9) AS q90, min(clv_simple) AS lo, max(clv_simple) AS hi FROM b
-)
-SELECT customer_id, total_revenue, avg_check, frequency, std_check, segment, first_date, last_date,
-       lifetime_months, clv_simple, clv_with_trend,
-       CASE WHEN hi = lo THEN 50.0e0 ELSE round_even((clv_simple - lo) / (hi - lo) * 100e0 * 100, 0) / 100 END AS clv_normalized,
-       CASE WHEN clv_simple >= q90 THEN 'VIP' WHEN clv_simple >= q70 THEN 'High'
-            WHEN clv_simple >= q40 THEN 'Medium' ELSE 'Low' END AS clv_category
-FROM b, q
-"""
-
-
 def horizon_clv(spark: SparkSession, folder: str) -> DataFrame:
     """Each ledger customer's 12-month projected value and tier (the upload service's formula)."""
     return value.score_horizon(read_ledger(spark, folder), 12)
