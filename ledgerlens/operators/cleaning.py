@@ -48,10 +48,14 @@ def ledger_rows(ledger: DataFrame, columns: Sequence[str] = LEDGER_ROW_COLUMNS)
     return once_per_transaction(ledger.filter(F.col("date").isNotNull() & _has_amount()), columns)
 
 
+def usable_filter(ledger: DataFrame) -> DataFrame:
+    """Ledger rows with a date and a positive amount, copies not yet removed."""
+    return ledger.filter(F.col("date").isNotNull() & _has_amount() & (F.col("amount") > F.lit(0.0)))
+
+
 def usable_purchases(ledger: DataFrame, columns: Sequence[str] = ("transaction_id", "customer_id", "date", "amount")) -> DataFrame:
     """Ledger rows with a date and a positive amount, each transaction once."""
-    return once_per_transaction(
-        ledger.filter(F.col("date").isNotNull() & _has_amount() & (F.col("amount") > F.lit(0.0))), columns)
+    return once_per_transaction(usable_filter(ledger), columns)
 
 
 def dated_ledger_rows(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:

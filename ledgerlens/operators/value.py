@@ -103,6 +103,16 @@ def assign_tiers(values: DataFrame, value: str, tier_col: str, *, group_by: Sequ
                   .drop("q40", "q70", "q90"))
 
 
+def customer_table(metrics: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Write a customer-level table once and count it exactly.
+
+    Every later pass (counts, range edges, quantiles, the final plan) reads the written
+    table instead of re-aggregating the ledger, and a lost executor re-reads it too.
+    """
+    written = materialize(metrics, name)
+    return written, written.count()
+
+
 # ---------------------------------------------------------------------------
 # Horizon profile
 
@@ -132,8 +142,7 @@ def score_horizon_counted(ledger: DataFrame, horizon: int = DEFAULT_HORIZON) ->
     """``score_horizon`` and its number of customers."""
     if not 1 <= horizon <= 60:
         raise ValueError(f"horizon must be 1 to 60 months, got {horizon}")
-    m = materialize(horizon_metrics(ledger, horizon), "horizon_metrics")
-    n = m.count()
+    m, n = customer_table(horizon_metrics(ledger, horizon), "horizon_metrics")
     if n == 0:
         raise ValueError("no usable purchase rows remain after cleaning")
     return assign_tiers(m, "clv", "tier", n_rows=n).select(*HORIZON_COLUMNS), n
@@ -191,7 +200,7 @@ def finish_annual(m: DataFrame, n: int) -> DataFrame:
 def score_annual(ledger: DataFrame) -> DataFrame:
     """Each ledger customer's annual value profile (13 columns), from ledger rows with a
     date and an amount, each transaction once; refunds and zero amounts count."""
-    return score_annual_rows(ledger_rows(ledger))
+    return score_annual_counted(ledger_rows(ledger))[0]
 
 
 def score_annual_rows(rows: DataFrame) -> DataFrame:
@@ -201,6 +210,5 @@ def score_annual_rows(rows: DataFrame) -> DataFrame:
 
 def score_annual_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """The annual profile of deduplicated ledger rows, and its number of customers."""
-    m = materialize(annual_metrics(rows), "annual_metrics")
-    n = m.count()
+    m, n = customer_table(annual_metrics(rows), "annual_metrics")
     return finish_annual(m, n), n

@@ -39,13 +39,15 @@ def renumber_transactions(rows: DataFrame, n_rows: int | None = None) -> DataFra
 
 def number_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Renumber each customer's ledger purchases from 0 in date order."""
-    rows = materialize(dated_ledger_rows(read_ledger(spark, folder), ("customer_id", "date")), "dated_rows")
-    return renumber_transactions(rows, rows.count())
+    ledger = read_ledger(spark, folder)
+    rows, n = value.customer_table(dated_ledger_rows(ledger, ("customer_id", "date")), "dated_rows")
+    return renumber_transactions(rows, n)
 
 
 def customer_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Display ID to stored ID in order of annual value."""
-    res, n = value.score_annual_counted(ledger_rows(read_ledger(spark, folder)))
+    ledger = read_ledger(spark, folder)
+    res, n = value.score_annual_counted(ledger_rows(ledger))
     return drilldown.customer_directory(res, n_rows=n)
 
 
@@ -141,7 +143,8 @@ def dataset_statistics(rows: DataFrame, results: DataFrame, n_rows: int | None =
 
 def analyst_export(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset statistics of the annual scoring run (the manifest's figures)."""
-    rows = ledger_rows(read_ledger(spark, folder))
+    ledger = read_ledger(spark, folder)
+    rows = ledger_rows(ledger)
     res, n = value.score_annual_counted(rows)
     return dataset_statistics(rows, res, n)
 

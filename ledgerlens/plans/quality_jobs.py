@@ -61,5 +61,5 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     ledger = read_ledger(spark, folder)
     led_rows = ledger_rows(ledger, ("customer_id", "segment", "date", "amount", "has_discount"))
     res, n = value.score_annual_counted(ledger_rows(ledger))
-    res = value.materialize(res, "annual_results")
+    res = value.customer_table(res, "annual_results")[0]
     return quality.quality_report(ledger, led_rows, res, n_rows=n)

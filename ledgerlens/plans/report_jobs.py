@@ -12,7 +12,8 @@ from ledgerlens.sources.tables import read_ledger
 
 def annual(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     """The annual profile of the ledger in ``folder`` and its number of customers."""
-    return value.score_annual_counted(ledger_rows(read_ledger(spark, folder)))
+    ledger = read_ledger(spark, folder)
+    return value.score_annual_counted(ledger_rows(ledger))
 
 
 def rows(spark: SparkSession, folder: str, columns=("customer_id", "segment", "date", "amount")) -> DataFrame:
@@ -127,9 +128,10 @@ def static_value_report(spark: SparkSession, folder: str) -> DataFrame:
     Sections: value distribution (30 bins), tiers, segment values, top 10, monthly trend
     (gap-free) and revenue concentration (share of the top fifth and the curve's deciles).
     """
-    res, n = annual(spark, folder)
-    res = value.materialize(res, "annual_results")
-    led_rows = rows(spark, folder, ("date", "amount"))
+    ledger = read_ledger(spark, folder)
+    res, n = value.score_annual_counted(ledger_rows(ledger))
+    res = value.customer_table(res, "annual_results")[0]
+    led_rows = ledger_rows(ledger, ("date", "amount"))
 
     def part(df: DataFrame, section: str, item, position, val, label=None) -> DataFrame:
         return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),

@@ -20,7 +20,8 @@ def annual_clv(spark: SparkSession, folder: str) -> DataFrame:
 
 def _annual(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     from ledgerlens.operators.cleaning import ledger_rows
-    return value.score_annual_counted(ledger_rows(read_ledger(spark, folder)))
+    ledger = read_ledger(spark, folder)
+    return value.score_annual_counted(ledger_rows(ledger))
 
 
 def tier_thresholds(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +80,8 @@ def clv_horizon_sweep(spark: SparkSession, folder: str) -> DataFrame:
     The customer table is computed once and fanned out by horizon; tiers use the
     quantiles of each horizon separately.
     """
-    m = value.materialize(value.horizon_metrics(read_ledger(spark, folder)), "sweep_metrics")
-    n = m.count()
+    ledger = read_ledger(spark, folder)
+    m, n = value.customer_table(value.horizon_metrics(ledger), "sweep_metrics")
     fanned = (m.select("customer_id", "avg_check", "frequency_per_month")
                .withColumn("horizon_months", F.explode(F.array(*[F.lit(h) for h in SWEEP_HORIZONS])))
                .withColumn("clv", value.horizon_value(F.col("avg_check"), F.col("frequency_per_month"),
