@@ -8,6 +8,7 @@ from ledgerlens.functions.labels import (
     display_name,
     format_count,
     format_money,
+    format_percent,
     month_label,
     segment_label,
     tier_label,
@@ -17,7 +18,7 @@ from ledgerlens.functions.hashing import uniform
 __all__ = [
     "money_sum", "round_half_even", "lerp",
     "client_number", "strict_amount", "strict_timestamp", "is_blank",
-    "customer_code", "display_id", "display_name", "format_count", "format_money",
+    "customer_code", "display_id", "display_name", "format_count", "format_money", "format_percent",
     "month_label", "segment_label", "tier_label",
     "uniform",
 ]

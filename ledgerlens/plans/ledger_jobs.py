@@ -194,6 +194,16 @@ def profile_consistency(spark: SparkSession, folder: str) -> DataFrame:
                        F.datediff("first_date", "first_purchase_date").alias("first_gap_days")))
 
 
+def ledger_fingerprint(spark: SparkSession, folder: str, horizon_months: int = 12) -> DataFrame:
+    """Content fingerprint of the stored ledger plus the projection horizon.
+
+    Equal exactly when the multiset of ledger rows and the horizon are equal; row order
+    and file layout do not matter. A scheduled scoring run compares it with the last
+    run's fingerprint and skips an unchanged ledger.
+    """
+    return sinks.table_fingerprint(read_ledger(spark, folder), horizon_months=horizon_months)
+
+
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     base = scratch_dir(spark, f"{name}-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}")
     return f"{base}/table", f"{base}/checkpoint"

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens.functions.numeric import MONEY
@@ -37,15 +36,6 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(table, batch_id))
 
 
-def _committed_batches(spark: SparkSession, table: str, before: int) -> DataFrame | None:
-    """Rows written by batches before ``before``; None while the table has no batch yet."""
-    try:
-        df = spark.read.parquet(table)
-    except AnalysisException:
-        return None
-    return df.filter(F.col("batch_id") < F.lit(before))
-
-
 def _usable(stream: DataFrame) -> DataFrame:
     return stream.filter(F.col("date").isNotNull() & F.col("amount").isNotNull() & ~F.isnan("amount")
                          & (F.col("amount") > F.lit(0.0)))
@@ -54,27 +44,26 @@ def _usable(stream: DataFrame) -> DataFrame:
 def merge_ledger_stream(source: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
     """Upsert arriving rows into a ledger keyed by transaction_id, keeping the first arrival.
 
-    Within a batch the earliest copy of a transaction wins; a transaction already in an
-    earlier committed batch is skipped (only its key column is read for the check). No
-    row is dropped for missing or non-positive values.
+    The stream keeps, per transaction_id, the copy with the smallest ``ingested_at`` in
+    its state store (distributed by key and checkpointed), so each micro-batch touches
+    only its own keys however large the ledger has grown; copies in the same batch or
+    years apart resolve the same way. Keys touched by a batch are written as that batch's
+    folder; a replayed batch rewrites the same folder. No row is dropped for missing or
+    non-positive values.
     """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earliest = (batch.groupBy("transaction_id")
-                         .agg(F.min_by(F.struct(*LEDGER_COLUMNS), F.col("ingested_at")).alias("r"))
-                         .select("r.*"))
-        seen = _committed_batches(spark, table, batch_id)
-        if seen is not None:
-            earliest = earliest.join(seen.select("transaction_id"), "transaction_id", "left_anti")
-        _write_batch(earliest.select(*LEDGER_COLUMNS), table, batch_id)
-
-    return (source.writeStream.foreachBatch(upsert)
-                  .option("checkpointLocation", checkpoint))
+    first = (source.groupBy("transaction_id")
+                   .agg(F.min_by(F.struct(*LEDGER_COLUMNS), F.col("ingested_at")).alias("r"))
+                   .select("r.*"))
+    return (first.writeStream.outputMode("update")
+                 .foreachBatch(lambda df, bid: _write_batch(df, table, bid))
+                 .option("checkpointLocation", checkpoint))
 
 
 def read_merged_ledger(spark: SparkSession, table: str) -> DataFrame:
-    """The merged ledger: one row per transaction_id, its first arrival."""
-    return spark.read.parquet(table).select(*LEDGER_COLUMNS)
+    """The merged ledger: one row per transaction_id, its first arrival (latest batch's view)."""
+    latest = (spark.read.parquet(table).groupBy("transaction_id")
+                   .agg(F.max_by(F.struct(*LEDGER_COLUMNS), F.col("batch_id")).alias("r")))
+    return latest.select("r.*")
 
 
 def customer_metrics_stream(source: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:

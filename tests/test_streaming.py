@@ -88,7 +88,14 @@ def test_merge_keeps_first_arrival_and_replay_is_noop(spark, scratch):
     first = sorted(tuple(r) for r in streaming.read_merged_ledger(spark, table).collect())
     assert [r[0] for r in first] == ["T1", "T2", "T3", "T4", "T5", "T6", "T7", "T8"]
     assert {r[0]: r[7] for r in first}["T2"] == dt.datetime(2024, 1, 9, 10)
-    # Replaying every batch from scratch into the same table changes nothing.
+    # Replaying a batch (its folder rewritten) and restarting on the checkpoint change nothing.
+    ckpt = os.path.join(scratch, "c1")
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    # Forget the last commit, as if the run had stopped before committing it.
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
     streaming.run_to_completion(streaming.merge_ledger_stream(
-        streaming.ledger_source(spark, src_dir, "ledger_*.parquet"), table, os.path.join(scratch, "c2")))
+        streaming.ledger_source(spark, src_dir, "ledger_*.parquet"), table, ckpt))
     assert sorted(tuple(r) for r in streaming.read_merged_ledger(spark, table).collect()) == first
