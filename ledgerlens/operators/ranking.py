@@ -163,6 +163,32 @@ def running_totals(df: DataFrame, order: Order, *, partition_by: Sequence[str] =
                     *renamed.values())
 
 
+def _interpolate(v0: Column, v1: Column, t: Column, midpoint: bool) -> Column:
+    if midpoint:
+        return F.when(t > F.lit(0.0), (v0 + v1) / F.lit(2.0)).otherwise(v0)
+    return F.when(v0 == v1, v0).otherwise(lerp(v0, v1, t))
+
+
+def _small_quantiles(present: DataFrame, value: str, probs: dict[str, float], group_by: list[str],
+                     midpoint: bool) -> DataFrame:
+    """Quantiles of at most one bucket of rows: each group's sorted values in one array.
+
+    Only used when the row count is known to be below ``rows_per_bucket``, which bounds
+    every array.
+    """
+    vals = present.groupBy(*group_by).agg(F.sort_array(F.collect_list(value)).alias("_vals"))
+    n = F.size("_vals").cast("long")
+    cols = []
+    for name, q in probs.items():
+        pos = F.lit(float(q)) * (n - F.lit(1)).cast("double")
+        k0 = F.floor(pos)
+        k1 = F.least(k0 + F.lit(1), n - F.lit(1))
+        v0 = F.element_at("_vals", (k0 + F.lit(1)).cast("int"))
+        v1 = F.element_at("_vals", (k1 + F.lit(1)).cast("int"))
+        cols.append(_interpolate(v0, v1, pos - k0, midpoint).alias(name))
+    return vals.select(*group_by, n.alias("n"), *cols)
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], *, group_by: Sequence[str] = (),
                     midpoint: bool = False, n_rows: int | None = None,
                     rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> DataFrame:
@@ -173,12 +199,18 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], *, group
     two neighbours are averaged instead, which is the usual median of an even count.
     NULL values are ignored.
 
-    Values are first reduced to (value, multiplicity), so a value repeated by a third of the
-    rows is one row; ranks of the distinct values come from ``running_totals``.
+    When ``n_rows`` (the row count, or a bound on it) fits one bucket, each group's sorted
+    values are gathered into one array, bounded by that count. Otherwise values are first
+    reduced to (value, multiplicity), so a value repeated by a third of the rows is one row,
+    and ranks of the distinct values come from ``running_totals``.
     """
     group_by = list(group_by)
-    distinct = (df.filter(F.col(value).isNotNull())
-                  .groupBy(*group_by, value).agg(F.count(F.lit(1)).alias("_m")))
+    present = df.filter(F.col(value).isNotNull())
+    if n_rows is None:
+        n_rows = present.count()
+    if bucket_count(n_rows, rows_per_bucket, max_buckets) == 1:
+        return _small_quantiles(present, value, probs, group_by, midpoint)
+    distinct = present.groupBy(*group_by, value).agg(F.count(F.lit(1)).alias("_m"))
     ranked = running_totals(distinct, [(value, True)], partition_by=group_by, weight=F.col("_m"),
                             n_rows=n_rows, rank_col="_rk", cum_col="_hi", total_col="_n",
                             rows_per_bucket=rows_per_bucket, max_buckets=max_buckets)
@@ -196,9 +228,6 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], *, group
             F.max(F.when((lo_rank <= k1) & (k1 < F.col("_hi")), F.col(value))).alias(f"_v1_{name}"),
             F.max(f"_f_{name}").alias(f"_t_{name}"),
         ]
-        v0, v1, t = F.col(f"_v0_{name}"), F.col(f"_v1_{name}"), F.col(f"_t_{name}")
-        if midpoint:
-            cols.append(F.when(t > F.lit(0.0), (v0 + v1) / F.lit(2.0)).otherwise(v0).alias(name))
-        else:
-            cols.append(F.when(v0 == v1, v0).otherwise(lerp(v0, v1, t)).alias(name))
+        cols.append(_interpolate(F.col(f"_v0_{name}"), F.col(f"_v1_{name}"), F.col(f"_t_{name}"), midpoint)
+                    .alias(name))
     return ranked.groupBy(*group_by).agg(*aggs).select(*group_by, F.col("n").cast("long").alias("n"), *cols)

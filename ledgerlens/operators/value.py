@@ -187,9 +187,8 @@ def annual_metrics(rows: DataFrame) -> DataFrame:
 
 def finish_annual(m: DataFrame, n: int) -> DataFrame:
     """Add min-max normalized value and tier to materialized annual figures."""
-    th = exact_quantiles(m, "clv_simple", TIER_QUANTILES, n_rows=n).drop("n")
-    bounds = m.agg(F.min("clv_simple").alias("_lo"), F.max("clv_simple").alias("_hi"))
-    stats = th.crossJoin(bounds)
+    # Min and max are the 0 and 1 quantiles, so one aggregate gives all five figures.
+    stats = exact_quantiles(m, "clv_simple", {**TIER_QUANTILES, "_lo": 0.0, "_hi": 1.0}, n_rows=n).drop("n")
     scaled = round_half_even((F.col("clv_simple") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.lit(100.0), 2)
     return (m.crossJoin(F.broadcast(stats))
              .withColumn("clv_normalized", F.when(F.col("_hi") == F.col("_lo"), F.lit(50.0)).otherwise(scaled))
