@@ -82,12 +82,12 @@ def combined_scenario_amount(rows: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def _ordered_settings(settings: DataFrame) -> DataFrame:
-    """Settings as one row holding an array ordered premium, regular, occasional (others after)."""
+    """The cohort segments' settings as one row holding an array in the order premium, regular, occasional."""
     order = F.array(*[F.lit(s) for s in COHORT_ORDER])
-    pos = F.array_position(order, F.col("segment"))
-    rank = F.when(pos > 0, pos).otherwise(F.lit(len(COHORT_ORDER) + 1))
-    return settings.agg(F.sort_array(F.collect_list(F.struct(rank.alias("r"), F.col("segment").alias("s"),
-                                                             F.col("share").alias("w")))).alias("segs"))
+    rank = F.array_position(order, F.col("segment"))
+    return (settings.filter(F.col("segment").isin(*COHORT_ORDER))
+                    .agg(F.sort_array(F.collect_list(F.struct(rank.alias("r"), F.col("segment").alias("s"),
+                                                              F.col("share").alias("w")))).alias("segs")))
 
 
 def assign_cohorts(customers: DataFrame, settings: DataFrame, seed: int = SEED) -> DataFrame:

@@ -417,8 +417,8 @@ f AS (SELECT transaction_id, amount, 0.9e0 + 0.2e0 * {_u('noise', 'transaction_i
 SELECT *, round_even(amount * factor * 100, 0) / 100 AS scenario_amount FROM f"""
 
 ASSIGN_COHORTS_SQL = f"""WITH s AS (
-  SELECT segment, share, CASE segment WHEN 'premium' THEN 1 WHEN 'regular' THEN 2 WHEN 'occasional' THEN 3 ELSE 4 END AS r
-  FROM segment_settings
+  SELECT segment, share, CASE segment WHEN 'premium' THEN 1 WHEN 'regular' THEN 2 WHEN 'occasional' THEN 3 END AS r
+  FROM segment_settings WHERE segment IN ('premium', 'regular', 'occasional')
 ), c AS (
   SELECT segment, r, SUM(share) OVER (ORDER BY r, segment ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
            / SUM(share) OVER () AS cum FROM s
