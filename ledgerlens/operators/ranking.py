@@ -40,13 +40,15 @@ SAMPLES_PER_BUCKET = 32
 Order = Sequence[tuple[str, bool]]
 
 
-def bucket_count(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> int:
-    """Number of range buckets for ``n_rows`` rows."""
+def bucket_count(n_rows: int, rows_per_bucket: int | None = None, max_buckets: int | None = None) -> int:
+    """Number of range buckets for ``n_rows`` rows (module settings unless given)."""
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
+    max_buckets = max_buckets or MAX_BUCKETS
     return int(min(max_buckets, max(1, math.ceil(n_rows / rows_per_bucket))))
 
 
 def range_bucket(df: DataFrame, key_cols: Sequence[Column], n_rows: int, *, seed: int = 7,
-                 rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> tuple[Column, int]:
+                 rows_per_bucket: int | None = None, max_buckets: int | None = None) -> tuple[Column, int]:
     """A column giving each row's range bucket (0, 1, ...) for the composite key ``key_cols``.
 
     Returns the column and the number of buckets. Bucket ``b`` holds keys from edge ``b``
@@ -100,7 +102,7 @@ def _window(partition_by: Sequence[str]) -> Window:
 def running_totals(df: DataFrame, order: Order, *, partition_by: Sequence[str] = (), weight: Column | None = None,
                    n_rows: int | None = None, rank_col: str = "rank", cum_col: str = "cumulative",
                    total_col: str | None = None, size_col: str | None = None,
-                   rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+                   rows_per_bucket: int | None = None, max_buckets: int | None = None) -> DataFrame:
     """Add a rank and a running sum of ``weight`` in ``order`` within each ``partition_by`` group.
 
     ``rank_col`` counts rows from 1; ``cum_col`` sums ``weight`` (1 per row by default) over
@@ -130,36 +132,36 @@ def running_totals(df: DataFrame, order: Order, *, partition_by: Sequence[str] =
             out = out.withColumn(size_col, F.count(F.lit(1)).over(_window(partition_by)))
         return out
 
-    b = df.withColumn("_bucket", bucket).withColumn("_w", w)
-    totals = b.groupBy("_bucket", *partition_by).agg(F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_wsum"))
-    before = _window(partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    b = df.withColumn("__rt_bucket", bucket).withColumn("__rt_w", w)
+    totals = b.groupBy("__rt_bucket", *partition_by).agg(F.count(F.lit(1)).alias("__rt_n"), F.sum("__rt_w").alias("__rt_wsum"))
+    before = _window(partition_by).orderBy("__rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = _window(partition_by)
-    renamed = {p: f"_p{i}" for i, p in enumerate(partition_by)}
+    renamed = {p: f"__rt_p{i}" for i, p in enumerate(partition_by)}
     offsets = totals.select(
-        F.col("_bucket").alias("_ob"),
+        F.col("__rt_bucket").alias("__rt_ob"),
         *[F.col(p).alias(renamed[p]) for p in partition_by],
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
-        F.coalesce(F.sum("_wsum").over(before), F.lit(0)).alias("_w_before"),
-        F.sum("_n").over(whole).alias("_size"),
-        F.sum("_wsum").over(whole).alias("_total"),
+        F.coalesce(F.sum("__rt_n").over(before), F.lit(0)).alias("__rt_n_before"),
+        F.coalesce(F.sum("__rt_wsum").over(before), F.lit(0)).alias("__rt_w_before"),
+        F.sum("__rt_n").over(whole).alias("__rt_size"),
+        F.sum("__rt_wsum").over(whole).alias("__rt_total"),
     )
     if not partition_by:
         # At most one row per bucket, so the broadcast is bounded by max_buckets.
         offsets = F.broadcast(offsets)
-    inner = Window.partitionBy("_bucket", *partition_by).orderBy(*_sort_exprs(order))
-    cond = F.col("_bucket") == F.col("_ob")
+    inner = Window.partitionBy("__rt_bucket", *partition_by).orderBy(*_sort_exprs(order))
+    cond = F.col("__rt_bucket") == F.col("__rt_ob")
     for p in partition_by:
         cond = cond & F.col(p).eqNullSafe(F.col(renamed[p]))
-    out = (b.withColumn("_r", F.row_number().over(inner))
-            .withColumn("_c", F.sum("_w").over(inner.rowsBetween(*frame)))
+    out = (b.withColumn("__rt_r", F.row_number().over(inner))
+            .withColumn("__rt_c", F.sum("__rt_w").over(inner.rowsBetween(*frame)))
             .join(offsets, cond)
-            .withColumn(rank_col, (F.col("_r") + F.col("_n_before")).cast("long"))
-            .withColumn(cum_col, F.col("_c") + F.col("_w_before")))
+            .withColumn(rank_col, (F.col("__rt_r") + F.col("__rt_n_before")).cast("long"))
+            .withColumn(cum_col, F.col("__rt_c") + F.col("__rt_w_before")))
     if total_col:
-        out = out.withColumn(total_col, F.col("_total"))
+        out = out.withColumn(total_col, F.col("__rt_total"))
     if size_col:
-        out = out.withColumn(size_col, F.col("_size"))
-    return out.drop("_bucket", "_w", "_r", "_c", "_ob", "_n_before", "_w_before", "_size", "_total",
+        out = out.withColumn(size_col, F.col("__rt_size"))
+    return out.drop("__rt_bucket", "__rt_w", "__rt_r", "__rt_c", "__rt_ob", "__rt_n_before", "__rt_w_before", "__rt_size", "__rt_total",
                     *renamed.values())
 
 
@@ -191,7 +193,7 @@ def _small_quantiles(present: DataFrame, value: str, probs: dict[str, float], gr
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], *, group_by: Sequence[str] = (),
                     midpoint: bool = False, n_rows: int | None = None,
-                    rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+                    rows_per_bucket: int | None = None, max_buckets: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, one row per group with ``n`` and one column per name.
 
     Quantile ``q`` interpolates linearly at position ``q * (n - 1)`` of the ascending values,
