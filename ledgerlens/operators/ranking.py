@@ -132,14 +132,16 @@ def running_totals(df: DataFrame, order: Order, *, partition_by: Sequence[str] =
             out = out.withColumn(size_col, F.count(F.lit(1)).over(_window(partition_by)))
         return out
 
-    b = df.withColumn("__rt_bucket", bucket).withColumn("__rt_w", w)
-    totals = b.groupBy("__rt_bucket", *partition_by).agg(F.count(F.lit(1)).alias("__rt_n"), F.sum("__rt_w").alias("__rt_wsum"))
-    before = _window(partition_by).orderBy("__rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = _window(partition_by)
-    renamed = {p: f"__rt_p{i}" for i, p in enumerate(partition_by)}
+    # Group keys travel as one struct: equal structs match even with NULL fields, so the join
+    # below is a plain equi-join on (bucket, key) and reuses the window's partitioning.
+    key = F.struct(*[F.col(p) for p in partition_by]) if partition_by else F.lit(0)
+    b = df.withColumn("__rt_bucket", bucket).withColumn("__rt_w", w).withColumn("__rt_key", key)
+    totals = b.groupBy("__rt_bucket", "__rt_key").agg(F.count(F.lit(1)).alias("__rt_n"),
+                                                      F.sum("__rt_w").alias("__rt_wsum"))
+    before = Window.partitionBy("__rt_key").orderBy("__rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("__rt_key")
     offsets = totals.select(
-        F.col("__rt_bucket").alias("__rt_ob"),
-        *[F.col(p).alias(renamed[p]) for p in partition_by],
+        "__rt_bucket", "__rt_key",
         F.coalesce(F.sum("__rt_n").over(before), F.lit(0)).alias("__rt_n_before"),
         F.coalesce(F.sum("__rt_wsum").over(before), F.lit(0)).alias("__rt_w_before"),
         F.sum("__rt_n").over(whole).alias("__rt_size"),
@@ -148,21 +150,18 @@ def running_totals(df: DataFrame, order: Order, *, partition_by: Sequence[str] =
     if not partition_by:
         # At most one row per bucket, so the broadcast is bounded by max_buckets.
         offsets = F.broadcast(offsets)
-    inner = Window.partitionBy("__rt_bucket", *partition_by).orderBy(*_sort_exprs(order))
-    cond = F.col("__rt_bucket") == F.col("__rt_ob")
-    for p in partition_by:
-        cond = cond & F.col(p).eqNullSafe(F.col(renamed[p]))
+    inner = Window.partitionBy("__rt_bucket", "__rt_key").orderBy(*_sort_exprs(order))
     out = (b.withColumn("__rt_r", F.row_number().over(inner))
             .withColumn("__rt_c", F.sum("__rt_w").over(inner.rowsBetween(*frame)))
-            .join(offsets, cond)
+            .join(offsets, ["__rt_bucket", "__rt_key"])
             .withColumn(rank_col, (F.col("__rt_r") + F.col("__rt_n_before")).cast("long"))
             .withColumn(cum_col, F.col("__rt_c") + F.col("__rt_w_before")))
     if total_col:
         out = out.withColumn(total_col, F.col("__rt_total"))
     if size_col:
         out = out.withColumn(size_col, F.col("__rt_size"))
-    return out.drop("__rt_bucket", "__rt_w", "__rt_r", "__rt_c", "__rt_ob", "__rt_n_before", "__rt_w_before", "__rt_size", "__rt_total",
-                    *renamed.values())
+    return out.drop("__rt_bucket", "__rt_key", "__rt_w", "__rt_r", "__rt_c", "__rt_n_before", "__rt_w_before",
+                    "__rt_size", "__rt_total")
 
 
 def _interpolate(v0: Column, v1: Column, t: Column, midpoint: bool) -> Column:

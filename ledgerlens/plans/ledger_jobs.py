@@ -60,10 +60,19 @@ def customer_profile(spark: SparkSession, folder: str, ids: Sequence[str] = DEFA
     return drilldown.customer_profile(_annual(spark, folder), drilldown.id_table(spark, ids))
 
 
+HISTORY_COLUMNS = ("customer_id", "date", "amount", "has_discount", "discount_percent")
+
+
+def _chosen_rows(spark: SparkSession, ledger: DataFrame, ids: DataFrame) -> DataFrame:
+    # Copies of a transaction share its customer, so selecting customers before removing
+    # copies gives the same rows and shuffles only the chosen customers' purchases.
+    return ledger_rows(drilldown.chosen(ledger, ids), HISTORY_COLUMNS)
+
+
 def customer_history(spark: SparkSession, folder: str, ids: Sequence[str] = DEFAULT_IDS) -> DataFrame:
     """Purchase lists of the chosen customers."""
-    rows = ledger_rows(read_ledger(spark, folder), ("customer_id", "date", "amount", "has_discount", "discount_percent"))
-    return drilldown.customer_history(rows, drilldown.id_table(spark, ids))
+    chosen = drilldown.id_table(spark, ids)
+    return drilldown.customer_history(_chosen_rows(spark, read_ledger(spark, folder), chosen), chosen)
 
 
 def customer_slice(spark: SparkSession, folder: str, segment: str = "premium", tier: str = "VIP") -> DataFrame:
@@ -97,8 +106,7 @@ def customer_drilldown(spark: SparkSession, folder: str, ids: Sequence[str] = ("
     """
     chosen = drilldown.id_table(spark, ids)
     ledger = read_ledger(spark, folder)
-    rows = ledger_rows(ledger, ("customer_id", "date", "amount", "has_discount", "discount_percent"))
-    mine = drilldown.chosen(rows, chosen)
+    mine = _chosen_rows(spark, ledger, chosen)
     profile = drilldown.customer_profile(value.score_annual(ledger), chosen)
     monthly = reports.customer_monthly_spend(mine)
     history = drilldown.customer_history(mine, chosen)
