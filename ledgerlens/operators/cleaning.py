@@ -3,8 +3,9 @@
 Ledger copies: a transaction may be delivered more than once (exact copies, or
 re-deliveries that differ only in ``ingested_at``). Every ledger operator first keeps
 the rows it may use, then one row per transaction_id. That shuffles on the transaction
-ID (unique apart from copies), so a customer holding a third of all rows does not land
-in one task; grouping by customer comes after, with a map-side partial aggregate.
+(unique apart from copies, which are collapsed before the shuffle), so a customer holding
+a third of all rows does not land in one task; grouping by customer comes after, with a
+map-side partial aggregate.
 """
 
 from __future__ import annotations
@@ -27,17 +28,20 @@ def once_per_transaction(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep one row per transaction_id - its first arrival - projected to ``columns``.
 
     Copies normally carry equal values; when a re-delivery differs (say, a missing
-    amount), the earliest ``ingested_at`` wins, as in the merged ledger. Rows are
-    hash-partitioned on the transaction ID first: IDs are unique apart from the copies,
-    so the shuffle is even however skewed customers are, and the per-transaction choice
-    runs after the shuffle in parallel rather than in the scan tasks.
+    amount), the earliest ``ingested_at`` wins, as in the merged ledger.
+
+    Two aggregation steps keep this skew-proof. The first groups by the transaction and
+    all its values, keeping the earliest arrival; its map-side partial aggregate collapses
+    the copies inside every input split before the shuffle, so even one transaction
+    repeated across a third of the ledger sends at most one row per split. The second
+    step resolves the rare transactions whose copies differ, over rows that are already
+    (almost) one per transaction.
     """
     cols = [c for c in dict.fromkeys(columns) if c != "transaction_id"]
-    first = F.min_by(F.struct(*cols), F.col("ingested_at"))
-    return (rows.select("transaction_id", *cols, "ingested_at")
-                .repartition("transaction_id")
-                .groupBy("transaction_id").agg(first.alias("_first"))
-                .select("transaction_id", *[F.col("_first")[c].alias(c) for c in cols]))
+    variants = rows.groupBy("transaction_id", *cols).agg(F.min("ingested_at").alias("_first_at"))
+    first = F.min_by(F.struct(*cols), F.col("_first_at"))
+    return (variants.groupBy("transaction_id").agg(first.alias("_first"))
+                    .select("transaction_id", *[F.col("_first")[c].alias(c) for c in cols]))
 
 
 def ledger_rows(ledger: DataFrame, columns: Sequence[str] = LEDGER_ROW_COLUMNS) -> DataFrame:
