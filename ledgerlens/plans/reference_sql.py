@@ -180,23 +180,23 @@ SELECT horizon_months, customer_id, clv,
 FROM sw JOIN swq USING (horizon_months)"""
 
 TOP_RESULTS_SQL = f"""{_WITH_HORIZON}
-SELECT * FROM (SELECT row_number() OVER (ORDER BY clv DESC, customer_id) AS rank, * FROM horizon) WHERE rank <= 100"""
+SELECT * FROM (SELECT row_number() OVER (ORDER BY clv DESC, customer_id)::INT AS rank, * FROM horizon) WHERE rank <= 100"""
 
 TOP_CLIENTS_SQL = f"""{_WITH_HORIZON}
 SELECT rank, customer_id, round_even(clv, 0)::BIGINT AS clv, total_revenue, purchase_count, tier FROM
-  (SELECT row_number() OVER (ORDER BY clv DESC, customer_id) AS rank, * FROM horizon) WHERE rank <= 10"""
+  (SELECT row_number() OVER (ORDER BY clv DESC, customer_id)::INT AS rank, * FROM horizon) WHERE rank <= 10"""
 
 VALUE_POINTS_SQL = f"{_WITH_HORIZON} SELECT customer_id, purchase_count, clv, tier FROM horizon"
 
 CLV_SUMMARY_SQL = f"""{_WITH_HORIZON}
 SELECT COUNT(*) AS total_clients, CAST(SUM(CAST(total_revenue AS DECIMAL(18,4))) AS DOUBLE) AS total_revenue,
-       avg(clv) AS avg_clv, median(clv) AS median_clv, min(clv) AS min_clv, max(clv) AS max_clv,
+       (CAST(SUM(CAST(clv AS DECIMAL(18,4))) AS DOUBLE) / COUNT(clv)) AS avg_clv, median(clv) AS median_clv, min(clv) AS min_clv, max(clv) AS max_clv,
        COUNT(*) FILTER (WHERE tier = 'VIP') AS vip_count, COUNT(*) FILTER (WHERE tier = 'High') AS high_count,
        COUNT(*) FILTER (WHERE tier = 'Medium') AS medium_count, COUNT(*) FILTER (WHERE tier = 'Low') AS low_count
 FROM horizon"""
 
 SUMMARY_CARD_SQL = f"""{_WITH_HORIZON}, tc AS (SELECT tier, COUNT(*) AS n FROM horizon GROUP BY tier)
-SELECT COUNT(*) AS total_clients, round_even(avg(clv) * 100, 0) / 100 AS avg_clv,
+SELECT COUNT(*) AS total_clients, round_even((CAST(SUM(CAST(clv AS DECIMAL(18,4))) AS DOUBLE) / COUNT(clv)) * 100, 0) / 100 AS avg_clv,
        round_even(median(clv) * 100, 0) / 100 AS median_clv,
        round_even(CAST(SUM(CAST(total_revenue AS DECIMAL(18,4))) AS DOUBLE) * 100, 0) / 100 AS total_revenue,
        COALESCE((SELECT tier FROM tc ORDER BY n DESC, tier LIMIT 1), 'N/A') AS most_common_tier
@@ -211,32 +211,32 @@ FROM t CROSS JOIN tot LEFT JOIN c ON c.tier = t.tier"""
 
 SEGMENT_DISTRIBUTION_SQL = f"""{_WITH_ANNUAL}
 SELECT segment, COUNT(*) AS customers, COUNT(*) / (SELECT COUNT(*) FROM annual) * 100 AS percent,
-       row_number() OVER (ORDER BY COUNT(*) DESC, segment) AS rank
+       row_number() OVER (ORDER BY COUNT(*) DESC, segment)::INT AS rank
 FROM annual WHERE segment IS NOT NULL GROUP BY segment"""
 
 SEGMENT_VALUE_SQL = f"""{_WITH_ANNUAL}
 SELECT segment, COUNT(*) AS customers, COUNT(*) / (SELECT COUNT(*) FROM annual) * 100 AS percent,
-       avg(clv_simple) AS avg_clv, row_number() OVER (ORDER BY avg(clv_simple) DESC, segment) AS rank
+       (CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) AS DOUBLE) / COUNT(clv_simple)) AS avg_clv, row_number() OVER (ORDER BY (CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) AS DOUBLE) / COUNT(clv_simple)) DESC, segment)::INT AS rank
 FROM annual WHERE segment IS NOT NULL GROUP BY segment"""
 
 TIER_VALUE_SQL = f"""{_WITH_ANNUAL}
 SELECT clv_category AS tier, COUNT(*) AS customers, COUNT(*) / (SELECT COUNT(*) FROM annual) * 100 AS percent,
-       avg(clv_simple) AS avg_clv
+       (CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) AS DOUBLE) / COUNT(clv_simple)) AS avg_clv
 FROM annual GROUP BY clv_category"""
 
 SEGMENT_REVENUE_STATS_SQL = f"""{_WITH_ANNUAL}
-SELECT segment, round_even(avg(clv_simple) * 100, 0) / 100 AS clv_mean,
+SELECT segment, round_even((CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) AS DOUBLE) / COUNT(clv_simple)) * 100, 0) / 100 AS clv_mean,
        round_even(median(clv_simple) * 100, 0) / 100 AS clv_median, COUNT(*) AS customers,
        round_even(CAST(SUM(CAST(total_revenue AS DECIMAL(18,4))) AS DOUBLE) * 100, 0) / 100 AS revenue
 FROM annual WHERE segment IS NOT NULL GROUP BY segment"""
 
 SEGMENT_RANGE_STATS_SQL = f"""{_WITH_ANNUAL}
-SELECT segment, round_even(avg(clv_simple), 0) AS clv_mean, round_even(median(clv_simple), 0) AS clv_median,
+SELECT segment, round_even((CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) AS DOUBLE) / COUNT(clv_simple)), 0) AS clv_mean, round_even(median(clv_simple), 0) AS clv_median,
        round_even(min(clv_simple), 0) AS clv_min, round_even(max(clv_simple), 0) AS clv_max, COUNT(*) AS customers
 FROM annual WHERE segment IS NOT NULL GROUP BY segment"""
 
 SEGMENT_TIER_MATRIX_SQL = f"""{_WITH_ANNUAL}
-SELECT segment, clv_category AS tier, COUNT(*) AS customers, avg(clv_simple) AS avg_clv,
+SELECT segment, clv_category AS tier, COUNT(*) AS customers, (CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) AS DOUBLE) / COUNT(clv_simple)) AS avg_clv,
        CAST(SUM(CAST(total_revenue AS DECIMAL(18,4))) AS DOUBLE) AS revenue
 FROM annual GROUP BY segment, clv_category"""
 
@@ -253,7 +253,7 @@ FROM bins CROSS JOIN b LEFT JOIN cnt ON cnt.bin = bins.bin
 WHERE b.hi > b.lo OR bins.bin = 1"""
 
 CLV_LEADERBOARD_SQL = f"""{_WITH_ANNUAL}
-SELECT * FROM (SELECT row_number() OVER (ORDER BY clv_simple DESC, customer_id) AS rank, customer_id, segment, clv_simple
+SELECT * FROM (SELECT row_number() OVER (ORDER BY clv_simple DESC, customer_id)::INT AS rank, customer_id, segment, clv_simple
                FROM annual) WHERE rank <= 10"""
 
 CUMULATIVE_REVENUE_SQL = f"""{_WITH_ANNUAL},
@@ -377,17 +377,17 @@ SELECT l.n AS ledger_customers, a.n AS result_customers, CASE WHEN l.n = a.n THE
 FROM (SELECT COUNT(DISTINCT customer_id) AS n FROM purchase_ledger) l, (SELECT COUNT(*) AS n FROM annual) a"""
 
 CHECK_TIER_ORDER_SQL = f"""{_WITH_ANNUAL},
-m AS (SELECT avg(clv_simple) FILTER (WHERE clv_category = 'VIP') AS vip_mean,
-             avg(clv_simple) FILTER (WHERE clv_category = 'High') AS high_mean,
-             avg(clv_simple) FILTER (WHERE clv_category = 'Medium') AS medium_mean,
-             avg(clv_simple) FILTER (WHERE clv_category = 'Low') AS low_mean FROM annual)
+m AS (SELECT (CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) FILTER (WHERE clv_category = 'VIP') AS DOUBLE) / COUNT(clv_simple) FILTER (WHERE clv_category = 'VIP')) AS vip_mean,
+             (CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) FILTER (WHERE clv_category = 'High') AS DOUBLE) / COUNT(clv_simple) FILTER (WHERE clv_category = 'High')) AS high_mean,
+             (CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) FILTER (WHERE clv_category = 'Medium') AS DOUBLE) / COUNT(clv_simple) FILTER (WHERE clv_category = 'Medium')) AS medium_mean,
+             (CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) FILTER (WHERE clv_category = 'Low') AS DOUBLE) / COUNT(clv_simple) FILTER (WHERE clv_category = 'Low')) AS low_mean FROM annual)
 SELECT *, CASE WHEN COALESCE(vip_mean > high_mean AND high_mean > medium_mean AND medium_mean > low_mean, false)
                THEN 'OK' ELSE 'WARNING' END AS status FROM m"""
 
 CHECK_SEGMENT_ORDER_SQL = f"""{_WITH_ANNUAL},
-m AS (SELECT avg(clv_simple) FILTER (WHERE segment = 'premium') AS premium_mean,
-             avg(clv_simple) FILTER (WHERE segment = 'regular') AS regular_mean,
-             avg(clv_simple) FILTER (WHERE segment = 'occasional') AS occasional_mean FROM annual)
+m AS (SELECT (CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) FILTER (WHERE segment = 'premium') AS DOUBLE) / COUNT(clv_simple) FILTER (WHERE segment = 'premium')) AS premium_mean,
+             (CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) FILTER (WHERE segment = 'regular') AS DOUBLE) / COUNT(clv_simple) FILTER (WHERE segment = 'regular')) AS regular_mean,
+             (CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) FILTER (WHERE segment = 'occasional') AS DOUBLE) / COUNT(clv_simple) FILTER (WHERE segment = 'occasional')) AS occasional_mean FROM annual)
 SELECT *, CASE WHEN COALESCE(premium_mean > regular_mean AND regular_mean > occasional_mean, false)
                THEN 'OK' ELSE 'WARNING' END AS status FROM m"""
 
@@ -455,7 +455,8 @@ FROM summ"""
 SCORE_UPLOADS_SQL = f"WITH {_TAGGED}, {_SUMMARY}, {_SCORES} SELECT * FROM scores"
 
 UPLOAD_SUMMARIES_SQL = f"""WITH {_TAGGED}, {_SUMMARY}, {_SCORES}
-SELECT upload_id, COUNT(*) AS total_clients, SUM(total_revenue) AS total_revenue, avg(clv) AS avg_clv,
+SELECT upload_id, COUNT(*) AS total_clients, CAST(SUM(CAST(total_revenue AS DECIMAL(18,4))) AS DOUBLE) AS total_revenue,
+       (CAST(SUM(CAST(clv AS DECIMAL(18,4))) AS DOUBLE) / COUNT(clv)) AS avg_clv,
        median(clv) AS median_clv, min(clv) AS min_clv, max(clv) AS max_clv,
        COUNT(*) FILTER (WHERE segment = 'VIP') AS vip_count, COUNT(*) FILTER (WHERE segment = 'High') AS high_count,
        COUNT(*) FILTER (WHERE segment = 'Medium') AS medium_count, COUNT(*) FILTER (WHERE segment = 'Low') AS low_count
@@ -491,7 +492,7 @@ FROM annual"""
 
 TOP_CUSTOMERS_DISPLAY_SQL = f"""{_WITH_ANNUAL},
 top AS (SELECT * FROM annual ORDER BY clv_simple DESC, customer_id LIMIT 10)
-SELECT row_number() OVER (ORDER BY clv_simple, customer_id DESC) AS display_order, customer_id,
+SELECT row_number() OVER (ORDER BY clv_simple, customer_id DESC)::INT AS display_order, customer_id,
        'Клиент ' || replace(customer_id, 'CUST_', '') AS display_name,
        CASE segment WHEN 'premium' THEN 'Премиум' WHEN 'regular' THEN 'Постоянный'
                     WHEN 'occasional' THEN 'Эпизодический' ELSE segment END AS segment_label,
@@ -510,7 +511,7 @@ FROM annual"""
 _STATS = """stats AS (
   SELECT (SELECT COUNT(*) FROM annual) AS total_customers, (SELECT COUNT(*) FROM lrows) AS total_transactions,
          (SELECT CAST(SUM(CAST(amount AS DECIMAL(18,4))) AS DOUBLE) FROM lrows) AS total_revenue,
-         (SELECT avg(clv_simple) FROM annual) AS mean, (SELECT median(clv_simple) FROM annual) AS median,
+         (SELECT (CAST(SUM(CAST(clv_simple AS DECIMAL(18,4))) AS DOUBLE) / COUNT(clv_simple)) FROM annual) AS mean, (SELECT median(clv_simple) FROM annual) AS median,
          (SELECT max(clv_simple) FROM annual) AS max, (SELECT min(clv_simple) FROM annual) AS min
 )"""
 
