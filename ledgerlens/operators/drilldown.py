@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import display_id, display_name, segment_label, tier_label
@@ -48,7 +48,6 @@ def customer_history(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def top_customers_display(results: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` by annual value for a bar chart, listed lowest first, with display labels."""
     top = results.orderBy(F.col("clv_simple").desc(), F.col("customer_id").asc()).limit(k)
-    from pyspark.sql import Window
     order = Window.orderBy(F.col("clv_simple").asc(), F.col("customer_id").desc())
     return top.select(F.row_number().over(order).alias("display_order"), "customer_id",
                       display_name(F.col("customer_id")).alias("display_name"),

@@ -127,13 +127,3 @@ def project_churn_dates(profiles: DataFrame, settings: DataFrame, end: str = "20
                     .select("customer_id", "segment", "first_purchase_date", "days",
                             F.least(F.date_add("first_purchase_date", F.col("days")),
                                     F.to_date(F.lit(end))).alias("projected_churn_date")))
-
-
-def compare_profiles(base: DataFrame, other: DataFrame, left: tuple[str, str], right: tuple[str, str],
-                     names: tuple[str, str, str, str], key: str = "customer_id") -> DataFrame:
-    """Full outer join of two scored tables with a tier-change flag."""
-    a = base.select(F.col(key), F.col(left[0]).alias(names[0]), F.col(left[1]).alias(names[1]))
-    b = other.select(F.col(key), F.col(right[0]).alias(names[2]), F.col(right[1]).alias(names[3]))
-    return a.join(b, key, "full")
-
-

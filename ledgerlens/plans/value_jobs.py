@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import reports, value
+from ledgerlens.operators.cleaning import ledger_rows
 from ledgerlens.sources.tables import read_ledger
-from ledgerlens.operators import value
+
 
 def horizon_clv(spark: SparkSession, folder: str) -> DataFrame:
     """Each ledger customer's 12-month projected value and tier (the upload service's formula)."""
@@ -19,7 +21,6 @@ def annual_clv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _annual(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    from ledgerlens.operators.cleaning import ledger_rows
     ledger = read_ledger(spark, folder)
     return value.score_annual_counted(ledger_rows(ledger))
 
@@ -92,15 +93,13 @@ def clv_horizon_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_results(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The first 100 horizon result rows, highest value first, with their rank."""
-    from ledgerlens.operators.reports import top_by_value
-    top = top_by_value(value.score_horizon(read_ledger(spark, folder)), "clv", "customer_id", k)
+    top = reports.top_by_value(value.score_horizon(read_ledger(spark, folder)), "clv", "customer_id", k)
     return top.select(F.col("rank").cast("int"), *value.HORIZON_COLUMNS)
 
 
 def top_clients(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten most valuable customers with value rounded to whole units after selection."""
-    from ledgerlens.operators.reports import top_by_value
-    top = top_by_value(value.score_horizon(read_ledger(spark, folder)), "clv", "customer_id", k)
+    top = reports.top_by_value(value.score_horizon(read_ledger(spark, folder)), "clv", "customer_id", k)
     return top.select(F.col("rank").cast("int"), "customer_id", F.rint("clv").cast("long").alias("clv"),
                       "total_revenue", "purchase_count", "tier")
 
@@ -112,13 +111,11 @@ def value_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def clv_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, revenue, value mean/median/min/max and customers per tier (horizon profile)."""
-    from ledgerlens.operators.reports import value_summary
     scored, n = value.score_horizon_counted(read_ledger(spark, folder))
-    return value_summary(scored, n_rows=n)
+    return reports.value_summary(scored, n_rows=n)
 
 
 def summary_card(spark: SparkSession, folder: str) -> DataFrame:
     """The response's summary card: rounded mean and median value, revenue, most common tier."""
-    from ledgerlens.operators.reports import summary_card as card
     scored, n = value.score_horizon_counted(read_ledger(spark, folder))
-    return card(scored, n_rows=n)
+    return reports.summary_card(scored, n_rows=n)
