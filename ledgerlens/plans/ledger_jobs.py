@@ -16,7 +16,7 @@ from ledgerlens.operators.cleaning import dated_ledger_rows, ledger_rows
 from ledgerlens.operators.ranking import exact_quantiles, running_totals
 from ledgerlens.session import materialize, scratch_dir
 from ledgerlens.sources import sinks
-from ledgerlens.sources.tables import read_ledger, read_profiles
+from ledgerlens.sources.tables import read_ledger, read_profiles, table_path
 from ledgerlens import streaming
 
 DEFAULT_IDS = ("CUST_00000", "CUST_00001", "CUST_00002")
@@ -220,7 +220,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def ledger_dedup_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ledger into a table keyed by transaction_id that keeps first arrivals."""
     table, ckpt = _stream_dirs(spark, "merged_ledger")
-    src = streaming.ledger_source(spark, folder, "purchase_ledger.parquet")
+    src = streaming.ledger_table_source(spark, table_path(folder, "purchase_ledger"))
     streaming.run_to_completion(streaming.merge_ledger_stream(src, table, ckpt))
     return streaming.read_merged_ledger(spark, table)
 
@@ -228,7 +228,7 @@ def ledger_dedup_merge(spark: SparkSession, folder: str) -> DataFrame:
 def stream_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ledger into live per-customer metrics."""
     table, ckpt = _stream_dirs(spark, "customer_metrics")
-    src = streaming.ledger_source(spark, folder, "purchase_ledger.parquet")
+    src = streaming.ledger_table_source(spark, table_path(folder, "purchase_ledger"))
     streaming.run_to_completion(streaming.customer_metrics_stream(src, table, ckpt))
     return streaming.read_customer_metrics(spark, table)
 
@@ -236,7 +236,7 @@ def stream_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ledger into live revenue per month."""
     table, ckpt = _stream_dirs(spark, "monthly_revenue")
-    src = streaming.ledger_source(spark, folder, "purchase_ledger.parquet")
+    src = streaming.ledger_table_source(spark, table_path(folder, "purchase_ledger"))
     streaming.run_to_completion(streaming.monthly_revenue_stream(src, table, ckpt))
     return streaming.read_monthly_revenue(spark, table)
 

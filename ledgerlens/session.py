@@ -13,7 +13,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """Session with the settings the operators are tuned for.
 
     ANSI mode stays on (bad casts throw, so the operators use ``try_`` forms), AQE is on
-    so shuffle partitions coalesce and skewed joins split at run time, and the web UI is off.
+    so shuffle partitions coalesce and skewed joins split at run time, streaming state is
+    kept in RocksDB, and the web UI is off.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -26,6 +27,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (seen transaction IDs) lives in RocksDB, off the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

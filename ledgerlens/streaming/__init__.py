@@ -17,6 +17,7 @@ changes nothing. Readers resolve the latest version of each key.
 from ledgerlens.streaming.ledger import (
     customer_metrics_stream,
     ledger_source,
+    ledger_table_source,
     merge_ledger_stream,
     monthly_revenue_stream,
     read_customer_metrics,
@@ -26,6 +27,6 @@ from ledgerlens.streaming.ledger import (
 )
 
 __all__ = [
-    "customer_metrics_stream", "ledger_source", "merge_ledger_stream", "monthly_revenue_stream",
+    "customer_metrics_stream", "ledger_source", "ledger_table_source", "merge_ledger_stream", "monthly_revenue_stream",
     "read_customer_metrics", "read_merged_ledger", "read_monthly_revenue", "run_to_completion",
 ]

@@ -6,27 +6,50 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens.functions.numeric import MONEY
 from ledgerlens.sources.tables import LEDGER_SCHEMA
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
+LEDGER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LEDGER_SCHEMA.fields)
 
 
-def ledger_source(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def ledger_source(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+                  files_per_batch: int | None = None) -> DataFrame:
     """Stream the ledger parquet files of ``folder`` (those matching ``pattern``), oldest first.
 
-    Each micro-batch takes ``files_per_batch`` new files; files are expected to land in
-    ``ingested_at`` order.
+    Each micro-batch takes at most ``files_per_batch`` new files (all available files when
+    None); files are expected to land in ``ingested_at`` order.
     """
-    return (spark.readStream.schema(LEDGER_SCHEMA)
-                 .option("pathGlobFilter", pattern)
-                 .option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(folder)
+    reader = spark.readStream.schema(LEDGER_SCHEMA).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return (reader.parquet(folder)
                  .select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]))
 
 
+def ledger_table_source(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a stored ledger table: a folder of parquet files, or a single parquet file.
+
+    A folder is streamed file by file; a single file becomes one micro-batch.
+    """
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jvm_path).isDirectory():
+        return ledger_source(spark, path, "*.parquet", files_per_batch)
+    return ledger_source(spark, str(jvm_path.getParent().toString()), jvm_path.getName(), files_per_batch)
+
+
+def _read_changelog(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The batch folders written so far; an empty table before the first batch."""
+    try:
+        return spark.read.parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, batch_id int")
+
+
 def _batch_path(table: str, batch_id: int) -> str:
     return os.path.join(table, f"batch_id={batch_id}")
 
@@ -61,7 +84,8 @@ def merge_ledger_stream(source: DataFrame, table: str, checkpoint: str) -> DataS
 
 def read_merged_ledger(spark: SparkSession, table: str) -> DataFrame:
     """The merged ledger: one row per transaction_id, its first arrival (latest batch's view)."""
-    latest = (spark.read.parquet(table).groupBy("transaction_id")
+    latest = (_read_changelog(spark, table, LEDGER_DDL)
+              .groupBy("transaction_id")
                    .agg(F.max_by(F.struct(*LEDGER_COLUMNS), F.col("batch_id")).alias("r")))
     return latest.select("r.*")
 
@@ -87,7 +111,9 @@ def customer_metrics_stream(source: DataFrame, table: str, checkpoint: str) -> D
 
 def read_customer_metrics(spark: SparkSession, table: str) -> DataFrame:
     """Latest metrics per customer from the metrics changelog."""
-    latest = (spark.read.parquet(table).groupBy("customer_id")
+    latest = (_read_changelog(spark, table, "customer_id string, revenue_exact decimal(28,4), purchase_count bigint, "
+                                             "first_date date, last_date date")
+              .groupBy("customer_id")
                    .agg(F.max_by(F.struct("revenue_exact", "purchase_count", "first_date", "last_date"),
                                  F.col("batch_id")).alias("m")))
     return latest.select("customer_id", F.col("m.revenue_exact").cast("double").alias("total_revenue"),
@@ -113,7 +139,9 @@ def monthly_revenue_stream(source: DataFrame, table: str, checkpoint: str) -> Da
 
 def read_monthly_revenue(spark: SparkSession, table: str) -> DataFrame:
     """Latest revenue, purchases and buyers per month from the monthly changelog."""
-    latest = (spark.read.parquet(table).groupBy("month", "customer_id")
+    latest = (_read_changelog(spark, table, "month date, customer_id string, revenue_exact decimal(28,4), "
+                                             "purchases bigint")
+              .groupBy("month", "customer_id")
                    .agg(F.max_by(F.struct("revenue_exact", "purchases"), F.col("batch_id")).alias("m")))
     return (latest.groupBy("month")
                   .agg(F.sum("m.revenue_exact").cast("double").alias("revenue"),

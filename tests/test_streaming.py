@@ -52,11 +52,11 @@ def test_customer_metrics_survive_restart(spark, scratch):
     for i, rows in enumerate(batches[:2]):
         _stage(spark, src_dir, i, rows)
     streaming.run_to_completion(streaming.customer_metrics_stream(
-        streaming.ledger_source(spark, src_dir, "ledger_*.parquet"), table, ckpt))
+        streaming.ledger_source(spark, src_dir, "ledger_*.parquet", 1), table, ckpt))
     _stage(spark, src_dir, 2, batches[2])
     # A new query on the same checkpoint resumes after the committed batches.
     streaming.run_to_completion(streaming.customer_metrics_stream(
-        streaming.ledger_source(spark, src_dir, "ledger_*.parquet"), table, ckpt))
+        streaming.ledger_source(spark, src_dir, "ledger_*.parquet", 1), table, ckpt))
     got = {r["customer_id"]: (r["total_revenue"], r["purchase_count"], str(r["first_date"]), str(r["last_date"]))
            for r in streaming.read_customer_metrics(spark, table).collect()}
     assert got == {"A": (175.0, 3, "2024-01-05", "2024-03-03"), "B": (80.0, 2, "2024-01-31", "2024-02-01"),
@@ -72,7 +72,7 @@ def test_monthly_revenue_updates_old_months(spark, scratch):
     for i, rows in enumerate(_batches()):
         _stage(spark, src_dir, i, rows)
     streaming.run_to_completion(streaming.monthly_revenue_stream(
-        streaming.ledger_source(spark, src_dir, "ledger_*.parquet"), table, ckpt))
+        streaming.ledger_source(spark, src_dir, "ledger_*.parquet", 1), table, ckpt))
     got = {str(r["month"]): (r["revenue"], r["purchases"], r["customers"])
            for r in streaming.read_monthly_revenue(spark, table).collect()}
     assert got == {"2024-01-01": (190.0, 4, 3), "2024-02-01": (70.0, 1, 1), "2024-03-01": (25.0, 1, 1)}
@@ -84,7 +84,7 @@ def test_merge_keeps_first_arrival_and_replay_is_noop(spark, scratch):
     for i, rows in enumerate(_batches()):
         _stage(spark, src_dir, i, rows)
     streaming.run_to_completion(streaming.merge_ledger_stream(
-        streaming.ledger_source(spark, src_dir, "ledger_*.parquet"), table, os.path.join(scratch, "c1")))
+        streaming.ledger_source(spark, src_dir, "ledger_*.parquet", 1), table, os.path.join(scratch, "c1")))
     first = sorted(tuple(r) for r in streaming.read_merged_ledger(spark, table).collect())
     assert [r[0] for r in first] == ["T1", "T2", "T3", "T4", "T5", "T6", "T7", "T8"]
     assert {r[0]: r[7] for r in first}["T2"] == dt.datetime(2024, 1, 9, 10)
@@ -97,5 +97,17 @@ def test_merge_keeps_first_arrival_and_replay_is_noop(spark, scratch):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
     streaming.run_to_completion(streaming.merge_ledger_stream(
-        streaming.ledger_source(spark, src_dir, "ledger_*.parquet"), table, ckpt))
+        streaming.ledger_source(spark, src_dir, "ledger_*.parquet", 1), table, ckpt))
     assert sorted(tuple(r) for r in streaming.read_merged_ledger(spark, table).collect()) == first
+
+
+def test_folder_table_and_empty_stream(spark, scratch):
+    folder = os.path.join(scratch, "ledger_table")
+    _write_batch(spark, folder, 0, _batches()[0])
+    table, ckpt = os.path.join(scratch, "metrics"), os.path.join(scratch, "ckpt")
+    source = streaming.ledger_table_source(spark, os.path.join(folder, "part000"))
+    streaming.run_to_completion(streaming.customer_metrics_stream(source, table, ckpt))
+    got = {r["customer_id"]: r["purchase_count"] for r in streaming.read_customer_metrics(spark, table).collect()}
+    assert got == {"A": 2, "B": 1}
+    assert streaming.read_monthly_revenue(spark, os.path.join(scratch, "never_written")).count() == 0
+    assert streaming.read_merged_ledger(spark, os.path.join(scratch, "never_written")).count() == 0
