@@ -161,19 +161,22 @@ def run_analyst_export(spark: SparkSession, ledger: DataFrame, out_dir: str, set
                        run_time: dt.datetime | None = None) -> DataFrame:
     """Batch run: score the ledger, write ledger and results, and write the manifest.
 
-    Writes ``<out_dir>/transactions`` (ledger rows by date, then transaction_id),
-    ``<out_dir>/clv_results`` (by value, highest first, then customer_id) and
-    ``<out_dir>/metadata`` (one JSON row: run time, settings, statistics). A rerun
-    replaces all three. Returns the statistics row.
+    Each run writes a new folder ``<out_dir>/runs/<run time>`` holding ``transactions``
+    (ledger rows by date, then transaction_id), ``clv_results`` (by value, highest first,
+    then customer_id) and ``metadata`` (one JSON row: run time, settings, statistics).
+    Readers (``sinks.read_exported``, ``sinks.read_manifest``) take the newest run, so a
+    rerun replaces the earlier output without deleting it. Returns the statistics row.
     """
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    folder = sinks.run_folder(out_dir, run_time)
     rows = materialize(ledger_rows(ledger, ("customer_id", "segment", "date", "amount", "has_discount",
                                             "discount_percent")), "export_rows")
     res, n = value.score_annual_counted(rows.select("transaction_id", "customer_id", "segment", "date", "amount"))
     res = materialize(res, "export_results")
-    sinks.write_csv_table(rows.orderBy("date", "transaction_id"), f"{out_dir}/transactions")
-    sinks.write_csv_table(res.orderBy(F.col("clv_simple").desc(), F.col("customer_id")), f"{out_dir}/clv_results")
+    sinks.write_csv_table(rows.orderBy("date", "transaction_id"), f"{folder}/transactions")
+    sinks.write_csv_table(res.orderBy(F.col("clv_simple").desc(), F.col("customer_id")), f"{folder}/clv_results")
     stats = dataset_statistics(rows, res, n)
-    sinks.write_manifest(stats, f"{out_dir}/metadata", settings or {}, run_time or dt.datetime.now(dt.timezone.utc))
+    sinks.write_manifest(stats, f"{folder}/metadata", settings or {}, run_time)
     return stats
 
 

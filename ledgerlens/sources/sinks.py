@@ -1,7 +1,8 @@
 """Writers and readers for exported tables, manifests, uploads and quarantine.
 
 Exports are folders of UTF-8 CSV part files with a header (one part per task), so
-writing scales with the cluster; readers declare every column type.
+writing scales with the cluster; readers declare every column type. Writers never remove
+existing output: each run writes new folders, and readers take the newest run.
 """
 
 from __future__ import annotations
@@ -58,12 +59,29 @@ def read_purchases_csv(spark: SparkSession, path: str, upload_id: int | None = N
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as UTF-8 CSV part files with a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    """Write ``df`` as UTF-8 CSV part files with a header into a new folder ``path``."""
+    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
 
 
-def read_exported(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Read the exported ledger and results back with declared types; a bad value fails the read."""
+def run_folder(base: str, run_time: dt.datetime) -> str:
+    """The folder of one run under ``base``; names sort by run time."""
+    return f"{base}/runs/{run_time.strftime('%Y%m%dT%H%M%S%f')}"
+
+
+def latest_run(spark: SparkSession, base: str) -> str:
+    """The newest run folder under ``base``."""
+    jvm = spark.sparkContext._jvm
+    runs = jvm.org.apache.hadoop.fs.Path(f"{base}/runs")
+    fs = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(st.getPath().getName() for st in fs.listStatus(runs) if st.isDirectory())
+    if not names:
+        raise FileNotFoundError(f"no run under {base}")
+    return f"{base}/runs/{names[-1]}"
+
+
+def read_exported(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Read the newest exported ledger and results with declared types; a bad value fails the read."""
+    folder = latest_run(spark, base)
     opts = {"header": True, "mode": "FAILFAST"}
     tx = spark.read.options(**opts).schema(EXPORTED_LEDGER_DDL).csv(f"{folder}/transactions")
     res = spark.read.options(**opts).schema(EXPORTED_RESULTS_DDL).csv(f"{folder}/clv_results")
@@ -77,19 +95,19 @@ def write_manifest(stats: DataFrame, path: str, settings: dict, run_time: dt.dat
         F.lit(json.dumps(settings, sort_keys=True, ensure_ascii=False)).alias("settings"),
         F.struct(*stats.columns).alias("statistics"),
     )
-    row.coalesce(1).write.mode("overwrite").json(path)
+    row.coalesce(1).write.mode("errorifexists").json(path)
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Read a manifest and pick out the headline figures."""
-    m = spark.read.json(path)
+def read_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Read the newest run's manifest and pick out the headline figures."""
+    m = spark.read.json(f"{latest_run(spark, base)}/metadata")
     return m.select("generated_at", "statistics.total_customers", "statistics.total_transactions",
                     "statistics.total_revenue", "statistics.avg_transaction", "statistics.clv_stats")
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Write rejected upload rows, unchanged plus a reason, replacing earlier output."""
-    rejects.write.mode("overwrite").parquet(path)
+    """Write rejected upload rows, unchanged plus a reason, into a new folder ``path``."""
+    rejects.write.mode("errorifexists").parquet(path)
 
 
 def export_localized(localized: DataFrame, base: str, at: dt.datetime | None = None) -> str:
@@ -111,4 +129,4 @@ def table_fingerprint(df: DataFrame, **params) -> DataFrame:
 
 
 __all__ = ["LEDGER_SCHEMA", "check_contract", "read_purchases_csv", "write_csv_table", "read_exported",
-           "write_manifest", "read_manifest", "write_quarantine", "export_localized", "table_fingerprint"]
+           "write_manifest", "read_manifest", "run_folder", "latest_run", "write_quarantine", "export_localized", "table_fingerprint"]

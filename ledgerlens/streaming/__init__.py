@@ -9,9 +9,9 @@ jobs keep derived tables current:
 * ``monthly_revenue_stream``  - revenue, purchases and buyers per calendar month.
 
 Every job keeps its progress and state in a checkpoint folder, so a restart resumes
-from the last committed batch. Sinks write each micro-batch into its own
-``batch_id=<n>`` folder with overwrite, so a replayed batch rewrites the same folder and
-changes nothing. Readers resolve the latest version of each key.
+from the last committed batch. Sinks append each micro-batch into its own
+``batch_id=<n>`` folder; a replayed batch adds identical rows there, and readers resolve
+the latest version of each key, so replays change nothing and nothing is deleted.
 """
 
 from ledgerlens.streaming.ledger import (

@@ -55,8 +55,9 @@ def _batch_path(table: str, batch_id: int) -> str:
 
 
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    # Overwriting the batch's own folder makes a replayed batch a no-op.
-    df.write.mode("overwrite").parquet(_batch_path(table, batch_id))
+    # A replayed batch appends the same rows under the same batch_id again; readers keep
+    # one version per key, so the result does not change and nothing is ever deleted.
+    df.write.mode("append").parquet(_batch_path(table, batch_id))
 
 
 def _usable(stream: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def merge_ledger_stream(source: DataFrame, table: str, checkpoint: str) -> DataS
     its state store (distributed by key and checkpointed), so each micro-batch touches
     only its own keys however large the ledger has grown; copies in the same batch or
     years apart resolve the same way. Keys touched by a batch are written as that batch's
-    folder; a replayed batch rewrites the same folder. No row is dropped for missing or
+    folder; a replayed batch adds identical rows there. No row is dropped for missing or
     non-positive values.
     """
     first = (source.groupBy("transaction_id")

@@ -27,11 +27,13 @@ def test_analyst_export_round_trip(spark, scratch):
                                                          "CUST_00004"]
     want = value.score_annual(df)
     assert sorted(map(tuple, res.collect())) == sorted(map(tuple, want.collect()))
-    man = sinks.read_manifest(spark, os.path.join(out, "metadata")).first()
+    man = sinks.read_manifest(spark, out).first()
     assert man["generated_at"].startswith("2024-05-01T12:00") and man["total_customers"] == 5
-    # A rerun replaces the earlier output.
-    ledger_jobs.run_analyst_export(spark, df, out, {"seed": 42}, at)
-    assert sinks.read_exported(spark, out)[1].count() == 5
+    # A rerun replaces the earlier output: readers see the newest run.
+    later = at + dt.timedelta(hours=1)
+    ledger_jobs.run_analyst_export(spark, df.filter(F.col("customer_id") != "CUST_00005"), out, {}, later)
+    assert sinks.read_exported(spark, out)[1].count() == 4
+    assert sinks.read_manifest(spark, out).first()["generated_at"].startswith("2024-05-01T13:00")
 
 
 def test_localized_export_folder(spark, scratch):
