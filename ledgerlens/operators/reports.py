@@ -174,6 +174,11 @@ def value_outliers(results: DataFrame, value: str = "clv_simple", z: float = 3.0
                    .drop("_m", "_s"))
 
 
+def sort_by_value(results: DataFrame, value: str = "clv", key: str = "customer_id") -> DataFrame:
+    """Highest value first, ties by key ascending; a range-partitioned sort for output only."""
+    return results.orderBy(F.col(value).desc(), F.col(key).asc())
+
+
 def top_by_value(results: DataFrame, value: str, key: str, k: int) -> DataFrame:
     """The ``k`` rows with the highest ``value`` (ties by ``key`` ascending), with ``rank`` 1..k.
 

@@ -174,7 +174,7 @@ def run_analyst_export(spark: SparkSession, ledger: DataFrame, out_dir: str, set
     res, n = value.score_annual_counted(rows.select("transaction_id", "customer_id", "segment", "date", "amount"))
     res = materialize(res, "export_results")
     sinks.write_csv_table(rows.orderBy("date", "transaction_id"), f"{folder}/transactions")
-    sinks.write_csv_table(res.orderBy(F.col("clv_simple").desc(), F.col("customer_id")), f"{folder}/clv_results")
+    sinks.write_csv_table(reports.sort_by_value(res, "clv_simple"), f"{folder}/clv_results")
     stats = dataset_statistics(rows, res, n)
     sinks.write_manifest(stats, f"{folder}/metadata", settings or {}, run_time)
     return stats
