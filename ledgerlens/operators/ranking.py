@@ -211,24 +211,24 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], *, group
         n_rows = present.count()
     if bucket_count(n_rows, rows_per_bucket, max_buckets) == 1:
         return _small_quantiles(present, value, probs, group_by, midpoint)
-    distinct = present.groupBy(*group_by, value).agg(F.count(F.lit(1)).alias("_m"))
-    ranked = running_totals(distinct, [(value, True)], partition_by=group_by, weight=F.col("_m"),
-                            n_rows=n_rows, rank_col="_rk", cum_col="_hi", total_col="_n",
+    distinct = present.groupBy(*group_by, value).agg(F.count(F.lit(1)).alias("__eq_m"))
+    ranked = running_totals(distinct, [(value, True)], partition_by=group_by, weight=F.col("__eq_m"),
+                            n_rows=n_rows, rank_col="__eq_rk", cum_col="__eq_hi", total_col="__eq_n",
                             rows_per_bucket=rows_per_bucket, max_buckets=max_buckets)
     # The copies of a value occupy 0-based ranks [_hi - _m, _hi).
-    lo_rank = F.col("_hi") - F.col("_m")
-    aggs = [F.max("_n").alias("n")]
+    lo_rank = F.col("__eq_hi") - F.col("__eq_m")
+    aggs = [F.max("__eq_n").alias("n")]
     cols = []
     for name, q in probs.items():
-        pos = F.lit(float(q)) * (F.col("_n") - F.lit(1)).cast("double")
+        pos = F.lit(float(q)) * (F.col("__eq_n") - F.lit(1)).cast("double")
         k0 = F.floor(pos)
-        k1 = F.least(k0 + F.lit(1), F.col("_n") - F.lit(1))
-        ranked = ranked.withColumn(f"_f_{name}", pos - k0)
+        k1 = F.least(k0 + F.lit(1), F.col("__eq_n") - F.lit(1))
+        ranked = ranked.withColumn(f"__eq_f_{name}", pos - k0)
         aggs += [
-            F.max(F.when((lo_rank <= k0) & (k0 < F.col("_hi")), F.col(value))).alias(f"_v0_{name}"),
-            F.max(F.when((lo_rank <= k1) & (k1 < F.col("_hi")), F.col(value))).alias(f"_v1_{name}"),
-            F.max(f"_f_{name}").alias(f"_t_{name}"),
+            F.max(F.when((lo_rank <= k0) & (k0 < F.col("__eq_hi")), F.col(value))).alias(f"__eq_v0_{name}"),
+            F.max(F.when((lo_rank <= k1) & (k1 < F.col("__eq_hi")), F.col(value))).alias(f"__eq_v1_{name}"),
+            F.max(f"__eq_f_{name}").alias(f"__eq_t_{name}"),
         ]
-        cols.append(_interpolate(F.col(f"_v0_{name}"), F.col(f"_v1_{name}"), F.col(f"_t_{name}"), midpoint)
+        cols.append(_interpolate(F.col(f"__eq_v0_{name}"), F.col(f"__eq_v1_{name}"), F.col(f"__eq_t_{name}"), midpoint)
                     .alias(name))
     return ranked.groupBy(*group_by).agg(*aggs).select(*group_by, F.col("n").cast("long").alias("n"), *cols)
