@@ -107,7 +107,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 3, sample: int = 4000) ->
         found = _cluster(own, clusters)
         centers.append(found)
         model.languages += [str(lang)] * len(found)
-        least += [0.5 * float((own @ found.T).max(1).min())] * len(found)
+        least += [0.2 * float((own @ found.T).max(1).min())] * len(found)
     model.centroids, model.least = np.concatenate(centers).astype(np.float32), np.array(least)
     return model
 
