@@ -5,7 +5,7 @@ symbols for each part agree, by the pigeonhole principle, in two symbols of some
 part gives three keys, one for each symbol that may differ, and documents that share a key are
 candidates. At a similarity of 0.75 one pair in some millions shares none.
 
-Keys with many documents are never paired out. Their documents are compared with one of them,
+Keys with many documents are never paired out. Their documents are compared with a central one,
 and links join them into components. What such a key then still holds in different components
 is found by rare shingles instead: two sets of similarity 0.75 share one of the first quarter
 of their shingles in any common order, and common shingles come last in it.
@@ -118,12 +118,12 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def _first_pairs(shared: DataFrame) -> DataFrame:
-    """Candidates of keys with few documents, and each document of the others with their first one."""
-    few = shared.where(F.col("many") <= FEW).select("key", "id", "n", "signature")
+def _first_pairs(few: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Candidates of keys with few documents, and each document of the others with its key's ``hub``."""
+    few = few.select("key", "id", "n", "signature")
     pairs = few.alias("x").join(few.alias("y"), "key").where("x.id < y.id").select(
         F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"), F.col("x.signature").alias("s_a"), F.col("y.signature").alias("s_b"))
-    many = shared.where((F.col("many") > FEW) & (F.col("id") != F.col("hub.id"))).select(
+    many = crowded.where(F.col("id") != F.col("hub.id")).select(
         F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"), F.col("hub.signature").alias("s_a"), F.col("signature").alias("s_b"))
     pairs = pairs.unionByName(many).where(_close(F.col("n_a"), F.col("n_b"))).distinct()
     equal = F.size(F.filter(F.sequence(F.lit(1), F.lit(3 * PARTS)), lambda i: F.substring("s_a", i, F.lit(1)) == F.substring("s_b", i, F.lit(1))))
@@ -143,28 +143,33 @@ def _common_shingles(sets: DataFrame) -> np.ndarray:
 
 
 def _rest_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
-    """Candidates among ``id, n, root`` in different components, by the first quarter of their shingles."""
+    """Candidates among ``id, n, root`` in different components, by the first quarter of their shingles.
+
+    ``most`` bounds what two sets can share that meet at a shingle, which drops pairs around a common passage.
+    """
     rest = materialize(rest.join(sets, "id"), "unsettled-sets")
     common = rest.sparkSession.sparkContext.broadcast(_common_shingles(rest))
 
     def first_quarter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, roots, chosen = [], [], [], [np.zeros(0, np.int64)]
+            columns = ([np.zeros(0, np.int64)], [], [], [], [])
             for key, n, root, content in zip(*(batch.column(c).to_pylist() for c in ("id", "n", "root", "shingles"))):
                 found = np.unique(np.frombuffer(content, "<u4"))
                 late = common.value[found >> 11] >> (found >> 8 & 7).astype(np.uint8) & 1
-                chosen.append(found[np.argsort(late, kind="stable")][: n - -(-n * PERCENT // 100) + 1].astype(np.int64))
-                for column, value in zip((ids, sizes, roots), (key, n, root)):
-                    column.append(np.full(len(chosen[-1]), value))
-            if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (chosen, ids, sizes, roots)], ["shingle", "id", "n", "root"])
-
-    rows = materialize(rest.mapInArrow(first_quarter, "shingle long, id long, n long, root long"), "first-shingles")
+                first = np.argsort(late, kind="stable")[: n - -(-n * PERCENT // 100) + 1]
+                # Sets whose first shared shingle is a common one share no other kind.
+                most = np.where(late[first], late.sum(dtype=np.int64), n)
+                for column, value in zip(columns, (found[first].astype(np.int64), np.full(len(first), key), np.full(len(first), n), np.full(len(first), root), most)):
+                    column.append(value)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in columns] if len(batch) else [pa.array([], pa.int64())] * 5, ["shingle", "id", "n", "root", "most"])
+
+    rows = materialize(rest.mapInArrow(first_quarter, "shingle long, id long, n long, root long, most long"), "first-shingles")
     # Of a pair in different components one at least is outside the shingle's largest one.
     largest = (rows.groupBy("shingle", "root").count().groupBy("shingle")
                .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("roots")).where("roots > 1").drop("roots"))
     split = materialize(rows.join(largest, "shingle"), "split-shingles")
-    pairs = split.where("root <> largest").alias("x").join(split.alias("y"), "shingle").where("x.root <> y.root").where(_close(F.col("x.n"), F.col("y.n")))
+    pairs = split.where("root <> largest").alias("x").join(split.alias("y"), "shingle").where("x.root <> y.root").where(
+        F.least("x.most", "y.most") * (100 + PERCENT) >= (F.col("x.n") + F.col("y.n")) * PERCENT)
     first = F.col("x.id") < F.col("y.id")
     pick: Callable[[str, str, str], Column] = lambda one, other, name: F.when(first, F.col(one)).otherwise(F.col(other)).alias(name)
     return pairs.select(pick("x.id", "y.id", "a"), pick("y.id", "x.id", "b"), pick("x.n", "y.n", "n_a"), pick("y.n", "x.n", "n_b")).distinct()
@@ -184,12 +189,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = materialize(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*_SET)
                        .agg(F.min("doc_id").alias("id"), F.min_by(F.struct("keys", "signature"), "doc_id").alias("of")), "different-sets")
     rows = sets.select(F.explode("of.keys").alias("key"), "id", F.col("n_shingles").alias("n"), "of.signature")
-    keys = rows.groupBy("key").agg(F.count("*").alias("many"), F.min("id").alias("first")).where("many > 1")
+    keys = rows.groupBy("key").agg(F.count("*").alias("many")).where("many > 1")
     shared = materialize(rows.join(keys, "key"), "shared-keys")
-    hubs = shared.where(F.col("id") == F.col("first")).select("key", F.struct("id", "n", "signature").alias("hub"))
-    pairs = materialize(_first_pairs(shared.where(F.col("many") <= FEW).withColumn("hub", F.struct("id", "n", "signature"))
-                                     .unionByName(shared.where(F.col("many") > FEW).join(hubs, "key"))), "candidate-pairs")
     crowded = shared.where(F.col("many") > FEW)
+    # The document in the middle of a group shares the most keys with the others.
+    middle = crowded.join(crowded.groupBy("id").agg(F.sum("many").alias("company")), "id")
+    hubs = middle.groupBy("key").agg(F.max_by(F.struct("id", "n", "signature"), F.struct("company", "id")).alias("hub"))
+    pairs = materialize(_first_pairs(shared.where(F.col("many") <= FEW), crowded.join(hubs, "key")), "candidate-pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(crowded.select("id")).distinct()
     texts = materialize(_texts(documents).join(wanted, "doc_id", "left_semi").mapInArrow(_write_sets, "id long, shingles binary"), "shingle-sets").dropDuplicates(["id"])
     links = _confirm(pairs, texts)
