@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.texts import read_documents, small_batches
-from ledgerlens.llm.word_tokens import ID_TYPE, WordTokenizer
+from ledgerlens.llm.word_tokens import ID_TYPE, word_tokenizer
 
 END_ID = 1
 
@@ -37,7 +37,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, longest: int = 204
     end = ID_TYPE.type(end_id).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             doc_ids, columns = batch.column("doc_id").to_pylist(), ([], [], [], [], [])
             for doc_id, ids in zip(doc_ids, tokenizer.ids(batch.column("text").to_pylist())):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.texts import read_documents, small_batches
-from ledgerlens.llm.word_tokens import ID_TYPE, WordTokenizer
+from ledgerlens.llm.word_tokens import ID_TYPE, word_tokenizer
 from ledgerlens.session import materialize, scratch_dir
 
 END_ID = 1
@@ -37,7 +37,7 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str, size: int = 64 <
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([ids[:sample_bytes] for ids in tokenizer.ids(batch.column("text").to_pylist())], pa.binary())], ["ids"])
 
@@ -60,7 +60,7 @@ def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: in
     digest = hashlib.sha256(dictionary).hexdigest()
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(tokenizer_path), zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+        tokenizer, packer = word_tokenizer(tokenizer_path), zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in batches:
             ids = [x + end for x in tokenizer.ids(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(map(packer.compress, ids), pa.binary())],

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import filterfalse
 
 import numpy as np
@@ -18,6 +19,8 @@ import numpy as np
 ID_TYPE = np.dtype("<u4")
 #: Runs of white space, and white space other than blanks and line breaks: such texts are encoded whole.
 IRREGULAR_SPACE = re.compile(r"\s[ \n]|[^\S \n]")
+#: Marks at the end of a word are words of their own to a tokenizer.
+MARKS = ".,;:!?"
 #: Marks the first word of a text, which has no white space before it. Regular texts don't hold this character.
 FIRST = "\r"
 
@@ -60,7 +63,10 @@ class WordTokenizer:
                 words[0:1] = [FIRST + words[0]] if words[0] else []
             unknown.update(filterfalse(self.known.__contains__, words))
             split.append(words)
-        self.known.latest = new = self._encode_words(unknown)
+        ends = {word: core for word in unknown if (core := word.rstrip(MARKS)) != word and core[-1:].isalnum()}
+        cores = {*ends.values(), *(FIRST + word[len(core) :] for word, core in ends.items())}
+        self.known.latest = new = self._encode_words((unknown - ends.keys()) | set(filterfalse(self.known.__contains__, cores)))
+        new.update([(word, self.known[core] + self.known[FIRST + word[len(core) :]]) for word, core in ends.items()])
         room = self.max_words - len(self.known)
         if room > 0:
             self.known.update([(word, ids) for word, ids in new.items() if len(word) <= self.max_length][:room])
@@ -89,3 +95,9 @@ class WordTokenizer:
                 found[word] = ids[start:stop]
                 start = stop
         return found
+
+
+@lru_cache(maxsize=2)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, kept with its words for later tasks of the same Python worker."""
+    return WordTokenizer(path)
