@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # A double sum depends on the order rows arrive in, which differs between runs and
 # partitionings; the decimal sum does not.
 MONEY = "decimal(18,4)"
+# Customer totals and values, up to 10^24.
+TOTAL = "decimal(28,4)"
 
 
 def round_half_even(col: Column, places: int = 0) -> Column:
@@ -28,6 +30,11 @@ def money_sum(col: Column) -> Column:
     return F.sum(col.cast(MONEY)).cast("double")
 
 
+def total_sum(col: Column) -> Column:
+    """Exact sum of customer totals or values, which outgrow the width of single purchases."""
+    return F.sum(col.cast(TOTAL)).cast("double")
+
+
 def lerp(lo: Column, hi: Column, t: Column) -> Column:
     """Linear interpolation between ``lo`` and ``hi`` at ``t`` in [0, 1].
 

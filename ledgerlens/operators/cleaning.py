@@ -30,18 +30,14 @@ def once_per_transaction(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Copies normally carry equal values; when a re-delivery differs (say, a missing
     amount), the earliest ``ingested_at`` wins, as in the merged ledger.
 
-    Two aggregation steps keep this skew-proof. The first groups by the transaction and
-    all its values, keeping the earliest arrival; its map-side partial aggregate collapses
-    the copies inside every input split before the shuffle, so even one transaction
-    repeated across a third of the ledger sends at most one row per split. The second
-    step resolves the rare transactions whose copies differ, over rows that are already
-    (almost) one per transaction.
+    One aggregate over one shuffle: copies collapse inside every input split first, so even a
+    transaction repeated across a third of the ledger sends at most one row per split.
+    Copies of one arrival time that differ are settled by their values.
     """
     cols = [c for c in dict.fromkeys(columns) if c != "transaction_id"]
-    variants = rows.groupBy("transaction_id", *cols).agg(F.min("ingested_at").alias("_first_at"))
-    first = F.min_by(F.struct(*cols), F.col("_first_at"))
-    return (variants.groupBy("transaction_id").agg(first.alias("_first"))
-                    .select("transaction_id", *[F.col("_first")[c].alias(c) for c in cols]))
+    first = F.min(F.struct("ingested_at", *[F.col(c).alias(f"_{c}") for c in cols]))
+    return (rows.groupBy("transaction_id").agg(first.alias("_first"))
+                .select("transaction_id", *[F.col("_first")[f"_{c}"].alias(c) for c in cols]))
 
 
 def ledger_rows(ledger: DataFrame, columns: Sequence[str] = LEDGER_ROW_COLUMNS) -> DataFrame:

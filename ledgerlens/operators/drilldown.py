@@ -1,27 +1,24 @@
 """Customer drill-down and display tables for dashboards.
 
-Chosen customers are selected with a semi join against a table of IDs, so the same code
-serves one customer or a million without collecting anything.
+A few chosen customers are a filter that reaches the scan; a table of IDs is a semi join, so
+the same code serves a million without collecting anything.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import display_id, display_name, segment_label, tier_label
 from ledgerlens.operators.ranking import running_totals
 
 
-def id_table(spark: SparkSession, ids: Sequence[str]) -> DataFrame:
-    """A one-column table of chosen customer IDs."""
-    return spark.createDataFrame([(i,) for i in ids], "customer_id string")
-
-
-def chosen(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose customer_id is among ``ids``."""
+def chosen(df: DataFrame, ids: DataFrame | Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose customer_id is among ``ids``: a list, which the scan filters by, or a table."""
+    if not isinstance(ids, DataFrame):
+        return df.where(F.col("customer_id").isin(*ids))
     return df.join(ids.distinct(), "customer_id", "left_semi")
 
 
@@ -32,13 +29,13 @@ def customer_directory(results: DataFrame, n_rows: int | None = None) -> DataFra
     return ranked.select("position", display_id(F.col("customer_id")).alias("display_id"), "customer_id")
 
 
-def customer_profile(results: DataFrame, ids: DataFrame) -> DataFrame:
+def customer_profile(results: DataFrame, ids: DataFrame | Sequence[str]) -> DataFrame:
     """Profile card of the chosen customers."""
     return chosen(results, ids).select("customer_id", display_id(F.col("customer_id")).alias("display_id"), "segment",
                                        "total_revenue", "avg_check", "frequency", "clv_simple", "clv_category")
 
 
-def customer_history(rows: DataFrame, ids: DataFrame) -> DataFrame:
+def customer_history(rows: DataFrame, ids: DataFrame | Sequence[str]) -> DataFrame:
     """Purchase list of the chosen customers with ISO dates (rows from ``cleaning.ledger_rows``)."""
     return chosen(rows, ids).select("transaction_id", "customer_id",
                                     F.date_format("date", "yyyy-MM-dd").alias("date_text"), "amount",

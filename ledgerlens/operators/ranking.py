@@ -5,104 +5,43 @@ task, and so does Spark's exact ``percentile``, which keeps every distinct value
 group in one buffer. Both break on a table of a billion customers, and both break when
 one key holds a third of the rows.
 
-Instead the rows are cut into range buckets of the sort key, so that each bucket is a
+Instead the rows are dealt into ranges of the sort key, so that each range is a
 contiguous slice of the global order:
 
-1. the bucket edges come from a bounded sample of sort keys, taken once and fixed as
-   literals, so the bucket of a row is a pure function of its values and a retried
-   task recomputes the same bucket;
-2. each (bucket, partition) is totalled - a table with at most buckets + partitions rows;
-3. running totals over that small table give each bucket the count and weight before it;
-4. a window *within* each (bucket, partition) finishes the job, plus those offsets.
+1. ``repartitionByRange`` deals the rows by the whole key, and they are written with the
+   number of their range, so later steps and retried tasks see the same ranges;
+2. each (range, group) is totalled - a table with at most ranges + groups rows;
+3. running totals over that small table give each range the count and weight before it;
+4. a window *within* each (range, group) finishes the job, plus those offsets.
 
 The sort key always includes the tie-breaking columns, so a value shared by a third of
-the rows still spreads over many buckets. Below ``rows_per_bucket`` rows there is one
-bucket and the plan is a plain partitioned window.
+the rows still spreads over many ranges. The number of ranges grows with the rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import lerp
+from ledgerlens.session import materialize
 
-# Largest slice one window task sorts; beyond it the rows are split into range buckets.
-ROWS_PER_BUCKET = 1_000_000
-# Upper bound on buckets, which bounds the edges held as literals in the plan.
-MAX_BUCKETS = 512
-# Sampled keys per bucket when choosing edges; more gives better-balanced buckets.
-SAMPLES_PER_BUCKET = 32
+# Rows that one task sorts, about.
+ROWS_PER_RANGE = 500_000
 
 Order = Sequence[tuple[str, bool]]
 
 
-def bucket_count(n_rows: int, rows_per_bucket: int | None = None, max_buckets: int | None = None) -> int:
-    """Number of range buckets for ``n_rows`` rows (module settings unless given)."""
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    max_buckets = max_buckets or MAX_BUCKETS
-    return int(min(max_buckets, max(1, math.ceil(n_rows / rows_per_bucket))))
-
-
-def range_bucket(df: DataFrame, key_cols: Sequence[Column], n_rows: int, *, seed: int = 7,
-                 rows_per_bucket: int | None = None, max_buckets: int | None = None) -> tuple[Column, int]:
-    """A column giving each row's range bucket (0, 1, ...) for the composite key ``key_cols``.
-
-    Returns the column and the number of buckets. Bucket ``b`` holds keys from edge ``b``
-    (inclusive) to edge ``b + 1`` (exclusive) in ascending struct order. Runs one small
-    job to sample about ``SAMPLES_PER_BUCKET`` keys per bucket when more than one bucket
-    is needed.
-    """
-    buckets = bucket_count(n_rows, rows_per_bucket, max_buckets)
-    if buckets == 1:
-        return F.lit(0), 1
-    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(key_cols)])
-    keys = df.select(key.alias("k"))
-    key_type = keys.schema["k"].dataType
-    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(n_rows, 1))
-    sample = [r["k"] for r in keys.sample(False, fraction, seed).orderBy("k").collect()]
-    if len(sample) < 2:
-        return F.lit(0), 1
-    picked = []
-    for i in range(1, buckets):
-        edge = tuple(sample[len(sample) * i // buckets])
-        if not picked or edge != picked[-1]:
-            picked.append(edge)
-    edges = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(edge, key_type.fields)])
-        for edge in picked
-    ]
-
-    def search(lo: int, hi: int) -> Column:
-        # Number of edges <= key, known to lie in [lo, hi].
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < edges[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(edges)), len(edges) + 1
-
-
 def _sort_exprs(order: Order) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 
-def _key_exprs(order: Order) -> list[Column]:
-    # Descending keys are negated so that the struct sorts ascending; they must be numeric.
-    return [F.col(c) if asc else -F.col(c) for c, asc in order]
-
-
-def _window(partition_by: Sequence[str]) -> Window:
-    return Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
-
-
 def running_totals(df: DataFrame, order: Order, *, partition_by: Sequence[str] = (), weight: Column | None = None,
                    n_rows: int | None = None, rank_col: str = "rank", cum_col: str = "cumulative",
                    total_col: str | None = None, size_col: str | None = None,
-                   rows_per_bucket: int | None = None, max_buckets: int | None = None) -> DataFrame:
+                   rows_per_range: int | None = None) -> DataFrame:
     """Add a rank and a running sum of ``weight`` in ``order`` within each ``partition_by`` group.
 
     ``rank_col`` counts rows from 1; ``cum_col`` sums ``weight`` (1 per row by default) over
@@ -111,31 +50,22 @@ def running_totals(df: DataFrame, order: Order, *, partition_by: Sequence[str] =
     (add the key as the last column), otherwise ties are ranked arbitrarily. Partition keys
     may be NULL; a NULL key is its own group.
 
-    ``n_rows`` bounds the number of rows and picks the number of buckets; when omitted the
+    ``n_rows`` is the number of rows, about, and sets the number of ranges; when omitted the
     input is counted, so pass a materialized input.
     """
     partition_by = list(partition_by)
     w = weight if weight is not None else F.lit(1).cast("long")
     if n_rows is None:
         n_rows = df.count()
-    key_cols = [F.col(p) for p in partition_by] + _key_exprs(order)
-    bucket, buckets = range_bucket(df, key_cols, n_rows, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets)
+    ranges = n_rows // (rows_per_range or ROWS_PER_RANGE) + 1
     frame = (Window.unboundedPreceding, Window.currentRow)
 
-    if buckets == 1:
-        spec = _window(partition_by).orderBy(*_sort_exprs(order))
-        out = (df.withColumn(rank_col, F.row_number().over(spec).cast("long"))
-                 .withColumn(cum_col, F.sum(w).over(spec.rowsBetween(*frame))))
-        if total_col:
-            out = out.withColumn(total_col, F.sum(w).over(_window(partition_by)))
-        if size_col:
-            out = out.withColumn(size_col, F.count(F.lit(1)).over(_window(partition_by)))
-        return out
-
     # Group keys travel as one struct: equal structs match even with NULL fields, so the join
-    # below is a plain equi-join on (bucket, key) and reuses the window's partitioning.
+    # below is a plain equi-join on (range, key) and reuses the window's partitioning.
     key = F.struct(*[F.col(p) for p in partition_by]) if partition_by else F.lit(0)
-    b = df.withColumn("__rt_bucket", bucket).withColumn("__rt_w", w).withColumn("__rt_key", key)
+    dealt = (df.withColumn("__rt_w", w).withColumn("__rt_key", key)
+               .repartitionByRange(ranges, "__rt_key", *_sort_exprs(order)))
+    b = materialize(dealt.withColumn("__rt_bucket", F.spark_partition_id()), "ranges")
     totals = b.groupBy("__rt_bucket", "__rt_key").agg(F.count(F.lit(1)).alias("__rt_n"),
                                                       F.sum("__rt_w").alias("__rt_wsum"))
     before = Window.partitionBy("__rt_key").orderBy("__rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -147,9 +77,6 @@ def running_totals(df: DataFrame, order: Order, *, partition_by: Sequence[str] =
         F.sum("__rt_n").over(whole).alias("__rt_size"),
         F.sum("__rt_wsum").over(whole).alias("__rt_total"),
     )
-    if not partition_by:
-        # At most one row per bucket, so the broadcast is bounded by max_buckets.
-        offsets = F.broadcast(offsets)
     inner = Window.partitionBy("__rt_bucket", "__rt_key").orderBy(*_sort_exprs(order))
     out = (b.withColumn("__rt_r", F.row_number().over(inner))
             .withColumn("__rt_c", F.sum("__rt_w").over(inner.rowsBetween(*frame)))
@@ -170,29 +97,9 @@ def _interpolate(v0: Column, v1: Column, t: Column, midpoint: bool) -> Column:
     return F.when(v0 == v1, v0).otherwise(lerp(v0, v1, t))
 
 
-def _small_quantiles(present: DataFrame, value: str, probs: dict[str, float], group_by: list[str],
-                     midpoint: bool) -> DataFrame:
-    """Quantiles of at most one bucket of rows: each group's sorted values in one array.
-
-    Only used when the row count is known to be below ``rows_per_bucket``, which bounds
-    every array.
-    """
-    vals = present.groupBy(*group_by).agg(F.sort_array(F.collect_list(value)).alias("_vals"))
-    n = F.size("_vals").cast("long")
-    cols = []
-    for name, q in probs.items():
-        pos = F.lit(float(q)) * (n - F.lit(1)).cast("double")
-        k0 = F.floor(pos)
-        k1 = F.least(k0 + F.lit(1), n - F.lit(1))
-        v0 = F.element_at("_vals", (k0 + F.lit(1)).cast("int"))
-        v1 = F.element_at("_vals", (k1 + F.lit(1)).cast("int"))
-        cols.append(_interpolate(v0, v1, pos - k0, midpoint).alias(name))
-    return vals.select(*group_by, n.alias("n"), *cols)
-
-
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], *, group_by: Sequence[str] = (),
                     midpoint: bool = False, n_rows: int | None = None,
-                    rows_per_bucket: int | None = None, max_buckets: int | None = None) -> DataFrame:
+                    rows_per_range: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, one row per group with ``n`` and one column per name.
 
     Quantile ``q`` interpolates linearly at position ``q * (n - 1)`` of the ascending values,
@@ -200,21 +107,17 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], *, group
     two neighbours are averaged instead, which is the usual median of an even count.
     NULL values are ignored.
 
-    When ``n_rows`` (the row count, or a bound on it) fits one bucket, each group's sorted
-    values are gathered into one array, bounded by that count. Otherwise values are first
-    reduced to (value, multiplicity), so a value repeated by a third of the rows is one row,
-    and ranks of the distinct values come from ``running_totals``.
+    Values are first reduced to (value, multiplicity), so a value repeated by a third of the
+    rows is one row, and ranks of the distinct values come from ``running_totals``.
     """
     group_by = list(group_by)
     present = df.filter(F.col(value).isNotNull())
     if n_rows is None:
         n_rows = present.count()
-    if bucket_count(n_rows, rows_per_bucket, max_buckets) == 1:
-        return _small_quantiles(present, value, probs, group_by, midpoint)
     distinct = present.groupBy(*group_by, value).agg(F.count(F.lit(1)).alias("__eq_m"))
     ranked = running_totals(distinct, [(value, True)], partition_by=group_by, weight=F.col("__eq_m"),
                             n_rows=n_rows, rank_col="__eq_rk", cum_col="__eq_hi", total_col="__eq_n",
-                            rows_per_bucket=rows_per_bucket, max_buckets=max_buckets)
+                            rows_per_range=rows_per_range)
     # The copies of a value occupy 0-based ranks [_hi - _m, _hi).
     lo_rank = F.col("__eq_hi") - F.col("__eq_m")
     aggs = [F.max("__eq_n").alias("n")]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import month_label
-from ledgerlens.functions.numeric import money_sum, round_half_even
+from ledgerlens.functions.numeric import money_sum, round_half_even, total_sum
 from ledgerlens.operators.ranking import exact_quantiles, running_totals
 from ledgerlens.operators.value import TIERS
 
@@ -23,7 +23,7 @@ TIER_ORDER = list(TIERS)  # chart order: VIP, High, Medium, Low
 
 def _exact_mean(col: str) -> Column:
     """Mean of a column of values with at most four decimals, summed exactly."""
-    return F.try_divide(money_sum(F.col(col)), F.count(F.col(col)))
+    return F.try_divide(total_sum(F.col(col)), F.count(F.col(col)))
 
 
 def _tier_counts(tier_col: str) -> list[Column]:
@@ -36,7 +36,7 @@ def value_summary(results: DataFrame, value: str = "clv", tier: str = "tier", *,
     group_by = group_by or []
     base = results.groupBy(*group_by).agg(
         F.count(F.lit(1)).alias("total_clients"),
-        money_sum(F.col("total_revenue")).alias("total_revenue"),
+        total_sum(F.col("total_revenue")).alias("total_revenue"),
         _exact_mean(value).alias("avg_clv"),
         F.min(value).alias("min_clv"),
         F.max(value).alias("max_clv"),
@@ -114,7 +114,7 @@ def segment_revenue_stats(results: DataFrame, value: str = "clv_simple", n_rows:
     """Per non-null segment: value mean and median, customers and revenue, to 2 places."""
     seg = results.filter(F.col("segment").isNotNull())
     g = seg.groupBy("segment").agg(_exact_mean(value).alias("_mean"), F.count(F.lit(1)).alias("customers"),
-                                   money_sum(F.col("total_revenue")).alias("_rev"))
+                                   total_sum(F.col("total_revenue")).alias("_rev"))
     med = exact_quantiles(seg, value, {"_median": 0.5}, group_by=["segment"], midpoint=True, n_rows=n_rows)
     return (g.join(med.drop("n"), "segment")
              .select("segment", round_half_even(F.col("_mean"), 2).alias("clv_mean"),
@@ -137,7 +137,7 @@ def segment_tier_matrix(results: DataFrame, value: str = "clv_simple", tier: str
     """Customers, mean value and revenue per (segment, tier); a NULL segment is its own row."""
     return (results.groupBy("segment", F.col(tier).alias("tier"))
                    .agg(F.count(F.lit(1)).alias("customers"), _exact_mean(value).alias("avg_clv"),
-                        money_sum(F.col("total_revenue")).alias("revenue")))
+                        total_sum(F.col("total_revenue")).alias("revenue")))
 
 
 def value_histogram(results: DataFrame, value: str = "clv_simple", bins: int = 30) -> DataFrame:

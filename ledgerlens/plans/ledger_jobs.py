@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import format_count, format_money
-from ledgerlens.functions.numeric import money_sum
+from ledgerlens.functions.numeric import money_sum, total_sum
 from ledgerlens.operators import drilldown, reports, value
 from ledgerlens.operators.cleaning import dated_ledger_rows, ledger_rows
 from ledgerlens.operators.ranking import exact_quantiles, running_totals
@@ -57,13 +57,13 @@ def _annual(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, folder: str, ids: Sequence[str] = DEFAULT_IDS) -> DataFrame:
     """Profile cards of the chosen customers."""
-    return drilldown.customer_profile(_annual(spark, folder), drilldown.id_table(spark, ids))
+    return drilldown.customer_profile(_annual(spark, folder), list(ids))
 
 
 HISTORY_COLUMNS = ("customer_id", "date", "amount", "has_discount", "discount_percent")
 
 
-def _chosen_rows(spark: SparkSession, ledger: DataFrame, ids: DataFrame) -> DataFrame:
+def _chosen_rows(ledger: DataFrame, ids: Sequence[str]) -> DataFrame:
     # Copies of a transaction share its customer, so selecting customers before removing
     # copies gives the same rows and shuffles only the chosen customers' purchases.
     return ledger_rows(drilldown.chosen(ledger, ids), HISTORY_COLUMNS)
@@ -71,8 +71,8 @@ def _chosen_rows(spark: SparkSession, ledger: DataFrame, ids: DataFrame) -> Data
 
 def customer_history(spark: SparkSession, folder: str, ids: Sequence[str] = DEFAULT_IDS) -> DataFrame:
     """Purchase lists of the chosen customers."""
-    chosen = drilldown.id_table(spark, ids)
-    return drilldown.customer_history(_chosen_rows(spark, read_ledger(spark, folder), chosen), chosen)
+    chosen = list(ids)
+    return drilldown.customer_history(_chosen_rows(read_ledger(spark, folder), chosen), chosen)
 
 
 def customer_slice(spark: SparkSession, folder: str, segment: str = "premium", tier: str = "VIP") -> DataFrame:
@@ -104,9 +104,9 @@ def customer_drilldown(spark: SparkSession, folder: str, ids: Sequence[str] = ("
     Columns: customer_id, section ('profile', 'month' or 'purchase'), day, label, amount,
     purchases, detail. A customer with many purchases stays many rows.
     """
-    chosen = drilldown.id_table(spark, ids)
+    chosen = list(ids)
     ledger = read_ledger(spark, folder)
-    mine = _chosen_rows(spark, ledger, chosen)
+    mine = _chosen_rows(ledger, chosen)
     profile = drilldown.customer_profile(value.score_annual(ledger), chosen)
     monthly = reports.customer_monthly_spend(mine)
     history = drilldown.customer_history(mine, chosen)
@@ -130,7 +130,7 @@ def dataset_statistics(rows: DataFrame, results: DataFrame, n_rows: int | None =
     """One row: customers, transactions, revenue, mean purchase, value statistics and count maps."""
     tx = rows.agg(F.count(F.lit(1)).alias("total_transactions"), money_sum(F.col("amount")).alias("total_revenue"))
     stats = results.agg(F.count(F.lit(1)).alias("total_customers"),
-                        F.try_divide(money_sum(F.col("clv_simple")), F.count("clv_simple")).alias("mean"),
+                        F.try_divide(total_sum(F.col("clv_simple")), F.count("clv_simple")).alias("mean"),
                         F.stddev_samp("clv_simple").alias("std"), F.min("clv_simple").alias("min"),
                         F.max("clv_simple").alias("max"))
     med = exact_quantiles(results, "clv_simple", {"median": 0.5}, midpoint=True, n_rows=n_rows).drop("n")

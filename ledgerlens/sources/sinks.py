@@ -45,14 +45,18 @@ def read_purchases_csv(spark: SparkSession, path: str, upload_id: int | None = N
     """Read an uploaded purchase CSV (header row) as text with a declared schema.
 
     Only ``client_id``, ``date`` and ``amount`` are kept (extra columns are allowed); a
-    file lacking one of them is rejected by name.
+    file lacking one of them is rejected by name. Quoted text may hold commas, doubled
+    quotes and line breaks. Reading a row with too many or too few fields fails.
     """
-    header = spark.read.option("header", True).csv(path).columns
+    layout = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+    header = spark.read.options(**layout).csv(path).columns
     missing = [c for c in UPLOAD_COLUMNS if c not in header]
     if missing:
         raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
     text_schema = ", ".join(f"`{c}` STRING" for c in header)
-    out = spark.read.option("header", True).schema(text_schema).csv(path).select(*UPLOAD_COLUMNS)
+    # All columns are parsed: with fewer, a row of another length would pass.
+    out = (spark.read.options(**layout).option("columnPruning", False).schema(text_schema).csv(path)
+           .select(*UPLOAD_COLUMNS))
     if upload_id is not None:
         out = out.select(F.lit(upload_id).cast("long").alias("upload_id"), "*")
     return out
@@ -69,13 +73,14 @@ def run_folder(base: str, run_time: dt.datetime) -> str:
 
 
 def latest_run(spark: SparkSession, base: str) -> str:
-    """The newest run folder under ``base``."""
+    """The newest finished run under ``base``: its manifest is written last."""
     jvm = spark.sparkContext._jvm
     runs = jvm.org.apache.hadoop.fs.Path(f"{base}/runs")
     fs = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(st.getPath().getName() for st in fs.listStatus(runs) if st.isDirectory())
+    names = sorted(st.getPath().getName() for st in fs.listStatus(runs)
+                   if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "metadata/_SUCCESS")))
     if not names:
-        raise FileNotFoundError(f"no run under {base}")
+        raise FileNotFoundError(f"no finished run under {base}")
     return f"{base}/runs/{names[-1]}"
 
 

@@ -39,20 +39,12 @@ def requests(spark: SparkSession, rows: list[tuple]) -> DataFrame:
                                  "upload_id bigint, file_name string, horizon_months int, received_at timestamp_ntz")
 
 
-# The sample upload of 15 purchases in 2023 by five customers.
+# Nine made-up purchases by four customers, over spans of 0 to 122 days.
 SAMPLE = [
-    ("1", "01-01", 1000), ("1", "02-01", 1500), ("1", "03-01", 2000),
-    ("2", "01-15", 3000), ("2", "02-15", 2500), ("2", "03-15", 3500), ("2", "04-15", 4000),
-    ("3", "01-20", 500), ("3", "02-20", 600), ("3", "03-20", 700),
-    ("4", "05-10", 10000), ("4", "06-10", 12000), ("4", "07-10", 15000),
-    ("5", "08-01", 200), ("5", "08-15", 300),
-]
-
-# Six purchases on which the two value profiles disagree.
-DIVERGING = [
-    ("1", "01-01", 1000), ("1", "02-01", 1500), ("1", "03-01", 2000),
-    ("2", "01-15", 3000), ("2", "04-20", 4000),
-    ("3", "05-10", 500),
+    ("11", "03-01", 100), ("11", "04-01", 300), ("11", "07-01", 200),
+    ("12", "02-10", 40), ("12", "03-12", 80),
+    ("13", "05-05", 900),
+    ("14", "06-01", 50), ("14", "06-16", 70), ("14", "07-01", 60),
 ]
 
 # Ten purchases with segments and discounts.

@@ -1,4 +1,4 @@
-"""Bucketed ranking equals the plain single-window form, including hot keys and ties."""
+"""Ranking by ranges equals the plain single-window form, including hot keys and ties."""
 
 from __future__ import annotations
 
@@ -24,10 +24,10 @@ def skewed(spark):
     return spark.createDataFrame(rows, "grp string, key string, v double")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [100, 1_000_000])
-def test_running_totals_match_plain_window(spark, skewed, rows_per_bucket):
+@pytest.mark.parametrize("rows_per_range", [400, 1_000_000])
+def test_running_totals_match_plain_window(spark, skewed, rows_per_range):
     got = running_totals(skewed, [("v", False), ("key", True)], partition_by=["grp"],
-                         weight=F.col("v").cast("decimal(20,4)"), rows_per_bucket=rows_per_bucket,
+                         weight=F.col("v").cast("decimal(20,4)"), rows_per_range=rows_per_range,
                          rank_col="r", cum_col="c", total_col="t", size_col="s")
     w = Window.partitionBy("grp").orderBy(F.col("v").desc(), F.col("key").asc())
     want = skewed.select(
@@ -40,16 +40,16 @@ def test_running_totals_match_plain_window(spark, skewed, rows_per_bucket):
     assert g == e
 
 
-def test_global_rank_uses_many_buckets(spark, skewed):
-    got = running_totals(skewed, [("v", True), ("key", True)], rows_per_bucket=50, rank_col="r", cum_col="c")
+def test_global_rank_uses_many_ranges(spark, skewed):
+    got = running_totals(skewed, [("v", True), ("key", True)], rows_per_range=400, rank_col="r", cum_col="c")
     ranks = sorted(r["r"] for r in got.select("r").collect())
     assert ranks == list(range(1, skewed.count() + 1))
 
 
-@pytest.mark.parametrize("rows_per_bucket", [7, 1_000_000])
-def test_exact_quantiles_match_numpy(spark, skewed, rows_per_bucket):
+@pytest.mark.parametrize("rows_per_range", [700, 1_000_000])
+def test_exact_quantiles_match_numpy(spark, skewed, rows_per_range):
     qs = {"q10": 0.1, "q40": 0.4, "q50": 0.5, "q70": 0.7, "q90": 0.9, "q100": 1.0, "q0": 0.0}
-    got = exact_quantiles(skewed, "v", qs, group_by=["grp"], rows_per_bucket=rows_per_bucket)
+    got = exact_quantiles(skewed, "v", qs, group_by=["grp"], rows_per_range=rows_per_range)
     pdf = skewed.toPandas()
     for r in got.collect():
         vals = pdf[pdf.grp.isna()].v if r["grp"] is None else pdf[pdf.grp == r["grp"]].v
@@ -60,5 +60,5 @@ def test_exact_quantiles_match_numpy(spark, skewed, rows_per_bucket):
 
 def test_median_midpoint(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,)], "v double")
-    r = exact_quantiles(df, "v", {"m": 0.5}, midpoint=True, rows_per_bucket=1).first()
+    r = exact_quantiles(df, "v", {"m": 0.5}, midpoint=True, rows_per_range=1).first()
     assert r["m"] == 3.0 and r["n"] == 4

@@ -36,6 +36,13 @@ def test_analyst_export_round_trip(spark, scratch):
     assert sinks.read_manifest(spark, out).first()["generated_at"].startswith("2024-05-01T13:00")
 
 
+def test_stopped_run_is_passed_over(spark, scratch):
+    df, out = ledger(spark, SMALL_LEDGER), os.path.join(scratch, "export")
+    ledger_jobs.run_analyst_export(spark, df, out, {}, dt.datetime(2024, 5, 1))
+    os.makedirs(sinks.run_folder(out, dt.datetime(2024, 5, 2)) + "/transactions")
+    assert sinks.read_exported(spark, out)[1].count() == 5
+
+
 def test_localized_export_folder(spark, scratch):
     res = value.score_annual(ledger(spark, SMALL_LEDGER))
     at = dt.datetime(2024, 5, 1, 13, 14, 15)

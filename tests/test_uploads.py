@@ -44,8 +44,7 @@ def test_sample_upload_scores_like_the_ledger_profile(spark):
     raw = raw_upload(spark, [(c, f"2023-{md}", str(a)) for c, md, a in SAMPLE])
     scored = uploads.score_uploads(uploads.upload_metrics(requests(spark, [(1, "s.csv", 12)]), raw))
     got = {r["client_id"]: (r["clv"], r["segment"]) for r in scored.collect()}
-    assert got == {1: (28421.05, "Medium"), 2: (52000.0, "High"), 3: (11368.42, "Low"), 4: (222000.0, "VIP"),
-                   5: (12000.0, "Low")}
+    assert got == {11: (1800.0, "Low"), 12: (1440.0, "Low"), 13: (10800.0, "VIP"), 14: (2160.0, "Medium")}
 
 
 def test_validation_reasons(spark):
@@ -86,7 +85,7 @@ def test_resumable_scoring_redoes_only_missing_uploads(spark, scratch):
     status = upload_jobs.run_upload_scoring(spark, req, raw, out, wave_rows=15)
     assert {r["upload_id"]: r["status"] for r in status.collect()} == {1: "OK", 2: "OK", 3: "REJECTED"}
     first = sorted(map(tuple, upload_jobs.read_upload_scores(spark, out).collect()))
-    assert len(first) == 10
+    assert len(first) == 8
     # Pretend the run stopped before upload 2 was written, then rerun: only upload 2 is redone.
     kept = os.path.join(out, "scores", "upload_id=1")
     before = sorted(os.listdir(kept))
@@ -116,3 +115,24 @@ def test_csv_upload_reads_as_text(spark, scratch):
     assert [tuple(r) for r in df.collect()] == [(5, "007", "2023-01-01", "10.50"), (5, "guest", "2023-01-02", "NA")]
     with pytest.raises(sinks.EmptyInputError):
         sinks.check_contract(df.filter("false"))
+
+
+def test_quoted_csv_text_and_rows_of_another_length(spark, scratch):
+    path = os.path.join(scratch, "quoted.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('client_id,date,amount\n"say ""hi"", ok",2024-01-01,5\n"two\nlines",2024-01-02,6\n')
+    assert [tuple(r) for r in sinks.read_purchases_csv(spark, path).collect()] == [
+        ('say "hi", ok', "2024-01-01", "5"), ("two\nlines", "2024-01-02", "6")]
+    broken = os.path.join(scratch, "broken.csv")
+    with open(broken, "w", encoding="utf-8") as f:
+        f.write("client_id,date,amount\n1,2024-01-01,5,6,7\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        sinks.read_purchases_csv(spark, broken).collect()
+
+
+def test_white_space_and_long_client_codes(spark):
+    raw = raw_upload(spark, [("\t7", "\t2024-01-01\n", "\r5.5 "), ("12345678901234567890", "2024-01-01", "1"),
+                             ("0012345678901234567890", "2024-01-01", "2"), ("98765432109876543210", "2024-01-01", "3")])
+    rows = {float(r["amount"]): r["client_number"] for r in cleaning.clean_purchases(raw).collect()}
+    assert rows[5.5] == 7
+    assert rows[1.0] == rows[2.0] < 0 and rows[3.0] < 0 and rows[1.0] != rows[3.0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import reports, value
 from ledgerlens.operators.cleaning import ledger_rows
-from tests.ledgers import DIVERGING, SAMPLE, SMALL_LEDGER, ledger
+from tests.ledgers import SAMPLE, SMALL_LEDGER, ledger
 
 
 def by_id(df, *cols):
@@ -15,45 +15,43 @@ def by_id(df, *cols):
 
 
 def test_sample_horizon_profile(spark):
-    res = by_id(value.score_horizon(ledger(spark, SAMPLE)), "clv", "tier", "customer_age_months")
-    assert res == {
-        "1": (28421.05, "Medium", 1.9), "2": (52000.00, "High", 3.0), "3": (11368.42, "Low", 1.9),
-        "4": (222000.00, "VIP", 2.0), "5": (12000.00, "Low", 0.5),
+    scored = value.score_horizon(ledger(spark, SAMPLE))
+    assert by_id(scored, "clv", "tier", "customer_age_months") == {
+        "11": (1800.00, "Low", 4.0), "12": (1440.00, "Low", 1.0), "13": (10800.00, "VIP", 0.0),
+        "14": (2160.00, "Medium", 1.0),
     }
+    assert reports.summary_card(scored).first()["most_common_tier"] == "Low"
 
 
 def test_sample_horizon_thresholds_and_summary(spark):
     scored, n = value.score_horizon_counted(ledger(spark, SAMPLE))
     th = value.tier_thresholds(scored, "clv", n_rows=n).first()
-    assert th["n"] == 5
-    assert th["q40"] == pytest.approx(21852.63, abs=1e-6)
-    assert th["q70"] == pytest.approx(47284.21, abs=1e-6)
-    assert th["q90"] == pytest.approx(154000.00, abs=1e-6)
+    assert th["n"] == 4
+    assert [th["q40"], th["q70"], th["q90"]] == pytest.approx([1872.0, 3024.0, 8208.0], abs=1e-6)
     s = reports.value_summary(scored, n_rows=n).first()
-    assert s["total_revenue"] == 56800.0
-    assert s["avg_clv"] == pytest.approx(65157.894, abs=1e-9)
-    assert s["median_clv"] == 28421.05
+    assert (s["total_revenue"], s["avg_clv"], s["median_clv"]) == (1800.0, 4050.0, 1980.0)
 
 
 def test_sample_annual_profile(spark):
     res = by_id(value.score_annual(ledger(spark, SAMPLE)), "clv_simple", "clv_with_trend", "clv_normalized",
                 "clv_category")
     assert res == {
-        "1": (28421.05, 31263.16, 8.10, "Medium"), "2": (52000.00, 57200.00, 19.29, "High"),
-        "3": (11368.42, 12505.26, 0.00, "Low"), "4": (221999.94, 244200.00, 100.00, "VIP"),
-        "5": (12000.00, 13200.00, 0.30, "Low"),
+        "11": (1800.00, 1980.00, 0.34, "Low"), "12": (1440.00, 1584.00, 0.00, "Low"),
+        "13": (108000.00, 118800.00, 100.00, "VIP"), "14": (2160.00, 2376.00, 0.68, "Medium"),
     }
 
 
-def test_profiles_diverge(spark):
-    df = ledger(spark, DIVERGING)
-    horizon = by_id(value.score_horizon(df), "clv", "tier")
-    annual = by_id(value.score_annual(df), "clv_simple", "clv_category", "std_check", "lifetime_months")
-    assert horizon == {"1": (28421.05, "VIP"), "2": (27096.77, "Medium"), "3": (6000.00, "Low")}
-    assert annual == {"1": (28421.05, "Medium", 500.00, 1.9), "2": (27096.77, "Low", 707.11, 3.1),
-                      "3": (60000.00, "VIP", None, 0.0)}
-    card = reports.summary_card(value.score_horizon(df)).first()
-    assert card["most_common_tier"] == "Low"
+def test_profiles_diverge_on_a_single_purchase(spark):
+    df = ledger(spark, [("21", "03-01", 100), ("21", "05-01", 100), ("22", "04-04", 50)])
+    assert by_id(value.score_horizon(df), "clv", "tier") == {"21": (1200.00, "VIP"), "22": (600.00, "Low")}
+    assert by_id(value.score_annual(df), "clv_simple", "clv_category", "std_check", "lifetime_months") == {
+        "21": (1200.00, "Low", 0.00, 2.0), "22": (6000.00, "VIP", None, 0.0)}
+
+
+def test_totals_beyond_a_hundred_trillion(spark):
+    df = ledger(spark, [("31", "01-01", 9e13), ("31", "02-01", 9e13), ("32", "01-01", 1)])
+    scored = value.score_horizon(df)
+    assert reports.value_summary(scored, n_rows=2).first()["total_revenue"] == 180000000000001.0
 
 
 def test_small_ledger_annual(spark):
