@@ -14,6 +14,7 @@ of their shingles in any common order, and common shingles come last in it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ WORDS, PERCENT, PARTS = 5, 75, 8
 FEW = 16
 _ODD = np.random.default_rng(17).integers(1, 1 << 63, 3 * PARTS + WORDS, np.uint64) | np.uint64(1)
 _SET = ["n_shingles", "set_a", "set_b"]
+#: Columns of 64 bits each that tell for every slot of a small table whether an odd number of a set's shingles fall there.
+_PARITY = [f"parity_{i}" for i in range(8)]
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -145,31 +148,37 @@ def _common_shingles(sets: DataFrame) -> np.ndarray:
 def _rest_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
     """Candidates among ``id, n, root`` in different components, by the first quarter of their shingles.
 
-    ``most`` bounds what two sets can share that meet at a shingle, which drops pairs around a common passage.
+    ``most`` counts a shingle and those after it, and so bounds what two sets share that first
+    meet there. Slots of different parity each hold a shingle that only one of the sets has.
     """
     rest = materialize(rest.join(sets, "id"), "unsettled-sets")
     common = rest.sparkSession.sparkContext.broadcast(_common_shingles(rest))
 
     def first_quarter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = ([np.zeros(0, np.int64)], [], [], [], [])
+            shingle, most, documents = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
             for key, n, root, content in zip(*(batch.column(c).to_pylist() for c in ("id", "n", "root", "shingles"))):
                 found = np.unique(np.frombuffer(content, "<u4"))
                 late = common.value[found >> 11] >> (found >> 8 & 7).astype(np.uint8) & 1
                 first = np.argsort(late, kind="stable")[: n - -(-n * PERCENT // 100) + 1]
-                # Sets whose first shared shingle is a common one share no other kind.
-                most = np.where(late[first], late.sum(dtype=np.int64), n)
-                for column, value in zip(columns, (found[first].astype(np.int64), np.full(len(first), key), np.full(len(first), n), np.full(len(first), root), most)):
-                    column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in columns] if len(batch) else [pa.array([], pa.int64())] * 5, ["shingle", "id", "n", "root", "most"])
-
-    rows = materialize(rest.mapInArrow(first_quarter, "shingle long, id long, n long, root long, most long"), "first-shingles")
+                shingle.append(found[first].astype(np.int64))
+                most.append(n - np.arange(len(first)))
+                slots = np.bincount(found % (64 * len(_PARITY)), minlength=64 * len(_PARITY))
+                documents.append([key, n, root, *np.packbits(slots & 1 == 1).view(np.int64)])
+            table = np.array(documents, np.int64).reshape(-1, 3 + len(_PARITY))
+            repeated = np.repeat(table, np.array([len(x) for x in shingle[1:]], np.int64), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in (np.concatenate(shingle), np.concatenate(most), *repeated.T)],
+                                             ["shingle", "most", "id", "n", "root", *_PARITY])
+
+    rows = materialize(rest.mapInArrow(first_quarter, ", ".join(f"{c} long" for c in ("shingle", "most", "id", "n", "root", *_PARITY))), "first-shingles")
     # Of a pair in different components one at least is outside the shingle's largest one.
     largest = (rows.groupBy("shingle", "root").count().groupBy("shingle")
                .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("roots")).where("roots > 1").drop("roots"))
     split = materialize(rows.join(largest, "shingle"), "split-shingles")
+    both = F.col("x.n") + F.col("y.n")
+    different = reduce(Column.__add__, [F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _PARITY])
     pairs = split.where("root <> largest").alias("x").join(split.alias("y"), "shingle").where("x.root <> y.root").where(
-        F.least("x.most", "y.most") * (100 + PERCENT) >= (F.col("x.n") + F.col("y.n")) * PERCENT)
+        (F.least("x.most", "y.most") * (100 + PERCENT) >= both * PERCENT) & (different * (100 + PERCENT) <= both * (100 - PERCENT)))
     first = F.col("x.id") < F.col("y.id")
     pick: Callable[[str, str, str], Column] = lambda one, other, name: F.when(first, F.col(one)).otherwise(F.col(other)).alias(name)
     return pairs.select(pick("x.id", "y.id", "a"), pick("y.id", "x.id", "b"), pick("x.n", "y.n", "n_a"), pick("y.n", "x.n", "n_b")).distinct()
