@@ -51,8 +51,10 @@ class LanguageModel:
     least: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
-        made = np.log1p(counts) * self.weights
-        return made / np.maximum(np.linalg.norm(made, axis=1, keepdims=True), 1e-9)
+        made = np.log1p(counts)
+        made *= self.weights
+        made /= np.maximum(np.linalg.norm(made, axis=1, keepdims=True), 1e-9)
+        return made
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float, bool]]:
         """Language, cosine from 0 to 1, and whether the text is rejected. Texts without letters are unknown and rejected."""
@@ -81,7 +83,8 @@ def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray
 def fit_languages(labelled: DataFrame, clusters: int = 3, sample: int = 4000) -> LanguageModel:
     """Centroids from the ``text`` and ``lang`` of about ``sample`` rows, as many of each language.
 
-    Rows without letters or language are left out. Which rows are drawn depends on their text alone.
+    Rows without letters or language are left out. Which rows are drawn depends on their text alone,
+    and copies of a text count once, so that a large group of copies can't fill the sample.
     """
     small_batches(labelled.sparkSession)
     usable = labelled.where("lang is not null and text is not null").select("text", "lang")
@@ -89,17 +92,16 @@ def fit_languages(labelled: DataFrame, clusters: int = 3, sample: int = 4000) ->
     if not sizes:
         return LanguageModel(np.ones(SIZE, np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros(0))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / len(sizes) / n))])
-    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).limit(2 * sample)
+    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).distinct().limit(2 * sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([ngram_counts(t).astype("<f4").tobytes() for t in batch.column("text").to_pylist()], pa.binary())], ["lang", "counts"])
 
-    rows = [(lang, np.frombuffer(bytes(counts), "<f4")) for lang, counts in drawn.mapInArrow(count, "lang string, counts binary").collect()]
-    rows = sorted(((lang, counts) for lang, counts in rows if counts[1:].any()), key=lambda r: (r[0], r[1].tobytes()))
+    rows = sorted((lang, bytes(counts)) for lang, counts in drawn.mapInArrow(count, "lang string, counts binary").collect() if np.frombuffer(counts, "<f4")[1:].any())
     if not rows:
         return LanguageModel(np.ones(SIZE, np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros(0))
-    langs, counts = np.array([r[0] for r in rows]), np.stack([r[1] for r in rows])
+    langs, counts = np.array([r[0] for r in rows]), np.stack([np.frombuffer(r[1], "<f4") for r in rows])
     model = LanguageModel((np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros(0))
     vectors, centers, least = model.vectors(counts), [], []
     for lang in np.unique(langs):
