@@ -72,6 +72,12 @@ def run_folder(base: str, run_time: dt.datetime) -> str:
     return f"{base}/runs/{run_time.strftime('%Y%m%dT%H%M%S%f')}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def latest_run(spark: SparkSession, base: str) -> str:
     """The newest finished run under ``base``: its manifest is written last."""
     jvm = spark.sparkContext._jvm

@@ -82,20 +82,25 @@ def test_resumable_scoring_redoes_only_missing_uploads(spark, scratch):
            .unionByName(raw_upload(spark, [("1", "2023-01-01", "10")], 3)))
     req = requests(spark, [(1, "a.csv", 12), (2, "b.csv", 24), (3, "c.txt", 12)])
     out = os.path.join(scratch, "scoring")
-    status = upload_jobs.run_upload_scoring(spark, req, raw, out, wave_rows=15)
+    status = upload_jobs.run_upload_scoring(spark, req, raw, out)
     assert {r["upload_id"]: r["status"] for r in status.collect()} == {1: "OK", 2: "OK", 3: "REJECTED"}
-    first = sorted(map(tuple, upload_jobs.read_upload_scores(spark, out).collect()))
+    scores = upload_jobs.read_upload_scores(spark, out)
+    first = sorted(map(tuple, scores.collect()))
     assert len(first) == 8
-    # Pretend the run stopped before upload 2 was written, then rerun: only upload 2 is redone.
-    kept = os.path.join(out, "scores", "upload_id=1")
-    before = sorted(os.listdir(kept))
-    import shutil
-    shutil.rmtree(os.path.join(out, "scores", "upload_id=2"))
-    upload_jobs.run_upload_scoring(spark, req, raw, out, wave_rows=15)
-    assert sorted(os.listdir(kept)) == before
-    again = upload_jobs.read_upload_scores(spark, out)
-    assert sorted(map(tuple, again.collect())) == first
-    assert again.filter(F.col("upload_id") == 2).select(F.max("horizon_months")).first()[0] == 24
+    assert scores.filter(F.col("upload_id") == 2).select(F.max("horizon_months")).first()[0] == 24
+    # A run that stopped halfway left some scores, but no record that they are complete.
+    scores.limit(3).write.parquet(os.path.join(out, "scores", "run=run-29990101T000000000000"))
+    upload_jobs.run_upload_scoring(spark, req, raw, out)
+    assert len(os.listdir(os.path.join(out, "scores"))) == 2
+    assert sorted(map(tuple, upload_jobs.read_upload_scores(spark, out).collect())) == first
+    # Upload 1 gets another row, and upload 4 is new: only these two are scored again.
+    more = raw.unionByName(raw_upload(spark, [("900", "2023-05-01", "70")], 1)).unionByName(raw_upload(spark, [("5", "2023-01-01", "10")], 4))
+    upload_jobs.run_upload_scoring(spark, req.unionByName(requests(spark, [(4, "d.csv", 12)])), more, out)
+    again = sorted(map(tuple, upload_jobs.read_upload_scores(spark, out).collect()))
+    assert [r for r in again if r[0] == 2] == [r for r in first if r[0] == 2]
+    assert len([r for r in again if r[0] == 1]) == 5 and len([r for r in again if r[0] == 4]) == 1
+    runs = spark.read.parquet(os.path.join(out, "scores")).filter("run < 'run-2999'").groupBy("run").agg(F.collect_set("upload_id").alias("ids"))
+    assert sorted(sorted(r["ids"]) for r in runs.collect()) == [[1, 2], [1, 4]]
 
 
 def test_missing_column_is_named(spark, scratch):
