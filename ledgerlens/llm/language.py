@@ -8,6 +8,7 @@ language; a text that is much farther from it than any text learned from is reje
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,9 +51,9 @@ class LanguageModel:
     languages: list[str]
     least: np.ndarray
 
-    def vectors(self, counts: np.ndarray) -> np.ndarray:
-        made = np.log1p(counts)
-        made *= self.weights
+    def vectors(self, logs: np.ndarray) -> np.ndarray:
+        """Unit vectors from logarithms of counts."""
+        made = logs * self.weights
         made /= np.maximum(np.linalg.norm(made, axis=1, keepdims=True), 1e-9)
         return made
 
@@ -62,7 +63,7 @@ class LanguageModel:
             return []
         if not self.languages:
             return [(UNKNOWN, 0.0, True)] * len(texts)
-        near = self.vectors(np.stack([ngram_counts(text) for text in texts])) @ self.centroids.T
+        near = self.vectors(np.log1p([ngram_counts(text) for text in texts])) @ self.centroids.T
         best = near.argmax(1)
         return [(self.languages[b], float(np.clip(row[b], 0, 1)), bool(row[b] < self.least[b])) if text and _LETTER.search(text) else (UNKNOWN, 0.0, True)
                 for text, row, b in zip(texts, near, best)]
@@ -95,15 +96,17 @@ def fit_languages(labelled: DataFrame, clusters: int = 3, sample: int = 4000) ->
     drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).distinct().limit(2 * sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Half precision and compressed: the sample passes through the memory of the driver.
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([ngram_counts(t).astype("<f4").tobytes() for t in batch.column("text").to_pylist()], pa.binary())], ["lang", "counts"])
+            logs = [zlib.compress(np.log1p(ngram_counts(t)).astype("<f2").tobytes(), 1) if _LETTER.search(t) else None for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(logs, pa.binary())], ["lang", "logs"])
 
-    rows = sorted((lang, bytes(counts)) for lang, counts in drawn.mapInArrow(count, "lang string, counts binary").collect() if np.frombuffer(counts, "<f4")[1:].any())
+    rows = sorted((lang, bytes(logs)) for lang, logs in drawn.mapInArrow(count, "lang string, logs binary").where("logs is not null").collect())
     if not rows:
         return LanguageModel(np.ones(SIZE, np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros(0))
-    langs, counts = np.array([r[0] for r in rows]), np.stack([np.frombuffer(r[1], "<f4") for r in rows])
-    model = LanguageModel((np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros(0))
-    vectors, centers, least = model.vectors(counts), [], []
+    langs, logs = np.array([r[0] for r in rows]), np.stack([np.frombuffer(zlib.decompress(r[1]), "<f2") for r in rows])
+    model = LanguageModel((np.log((1 + len(rows)) / (1 + (logs > 0).sum(0))) + 1).astype(np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros(0))
+    vectors, centers, least = model.vectors(logs), [], []
     for lang in np.unique(langs):
         own = vectors[langs == lang]
         found = _cluster(own, clusters)
