@@ -14,7 +14,7 @@ from ledgerlens.functions.numeric import money_sum, total_sum
 from ledgerlens.operators import drilldown, reports, value
 from ledgerlens.operators.cleaning import dated_ledger_rows, ledger_rows
 from ledgerlens.operators.ranking import exact_quantiles, running_totals
-from ledgerlens.session import materialize, scratch_dir
+from ledgerlens.session import materialize, output_dir
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import read_ledger, read_profiles, table_path
 from ledgerlens import streaming
@@ -93,9 +93,11 @@ def top_customers_display(spark: SparkSession, folder: str) -> DataFrame:
     return drilldown.top_customers_display(_annual(spark, folder))
 
 
-def localized_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Annual results with display IDs and Russian labels."""
-    return drilldown.localized(_annual(spark, folder))
+def localized_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Annual results with display IDs and Russian labels, also written as CSV under ``out_dir``."""
+    results = materialize(drilldown.localized(_annual(spark, folder)), "localized_results")
+    sinks.export_localized(results, output_dir(spark, "localized_export", out_dir))
+    return results
 
 
 def customer_drilldown(spark: SparkSession, folder: str, ids: Sequence[str] = ("CUST_00001",)) -> DataFrame:
@@ -149,12 +151,9 @@ def dataset_statistics(rows: DataFrame, results: DataFrame, n_rows: int | None =
                           .alias("clv_category_distribution")))
 
 
-def analyst_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Dataset statistics of the annual scoring run (the manifest's figures)."""
-    ledger = read_ledger(spark, folder)
-    rows = ledger_rows(ledger)
-    res, n = value.score_annual_counted(rows)
-    return dataset_statistics(rows, res, n)
+def analyst_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Score the ledger, write it with its results and manifest under ``out_dir``, and return the manifest's figures."""
+    return run_analyst_export(spark, read_ledger(spark, folder), output_dir(spark, "analyst_export", out_dir))
 
 
 def run_analyst_export(spark: SparkSession, ledger: DataFrame, out_dir: str, settings: dict | None = None,
@@ -175,14 +174,15 @@ def run_analyst_export(spark: SparkSession, ledger: DataFrame, out_dir: str, set
     res = materialize(res, "export_results")
     sinks.write_csv_table(rows.orderBy("date", "transaction_id"), f"{folder}/transactions")
     sinks.write_csv_table(reports.sort_by_value(res, "clv_simple"), f"{folder}/clv_results")
-    stats = dataset_statistics(rows, res, n)
+    stats = materialize(dataset_statistics(rows, res, n), "export_statistics")
     sinks.write_manifest(stats, f"{folder}/metadata", settings or {}, run_time)
     return stats
 
 
 def dashboard_headline(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures as display text: counts with separators, money in whole roubles."""
-    s = analyst_export(spark, folder)
+    rows = ledger_rows(read_ledger(spark, folder))
+    s = dataset_statistics(rows, *value.score_annual_counted(rows))
     return s.select(F.col("total_customers").cast("string").alias("customers"),
                     format_count(F.col("total_transactions")).alias("transactions"),
                     format_money(F.col("total_revenue")).alias("revenue"),
@@ -215,32 +215,34 @@ def ledger_fingerprint(spark: SparkSession, folder: str, horizon_months: int = 1
     return sinks.table_fingerprint(read_ledger(spark, folder), horizon_months=horizon_months)
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = scratch_dir(spark, f"{name}-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}")
+def _stream_dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
+    """Table and checkpoint of a stream; with the same ``out_dir``, a later call takes up where the last one stopped."""
+    base = output_dir(spark, name, out_dir)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def ledger_dedup_merge(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_dedup_merge(spark: SparkSession, folder: str, out_dir: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Stream the ledger into a table keyed by transaction_id that keeps first arrivals."""
-    table, ckpt = _stream_dirs(spark, "merged_ledger")
-    src = streaming.ledger_table_source(spark, table_path(folder, "purchase_ledger"))
+    table, ckpt = _stream_dirs(spark, "merged_ledger", out_dir)
+    src = streaming.ledger_table_source(spark, table_path(folder, "purchase_ledger"), files_per_batch)
     streaming.run_to_completion(streaming.merge_ledger_stream(src, table, ckpt))
     return streaming.read_merged_ledger(spark, table)
 
 
-def stream_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_metrics(spark: SparkSession, folder: str, out_dir: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Stream the ledger into live per-customer metrics."""
-    table, ckpt = _stream_dirs(spark, "customer_metrics")
-    src = streaming.ledger_table_source(spark, table_path(folder, "purchase_ledger"))
+    table, ckpt = _stream_dirs(spark, "customer_metrics", out_dir)
+    src = streaming.ledger_table_source(spark, table_path(folder, "purchase_ledger"), files_per_batch)
     streaming.run_to_completion(streaming.customer_metrics_stream(src, table, ckpt))
     return streaming.read_customer_metrics(spark, table)
 
 
-def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, folder: str, out_dir: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
     """Stream the ledger into live revenue per month."""
-    table, ckpt = _stream_dirs(spark, "monthly_revenue")
-    src = streaming.ledger_table_source(spark, table_path(folder, "purchase_ledger"))
+    table, ckpt = _stream_dirs(spark, "monthly_revenue", out_dir)
+    src = streaming.ledger_table_source(spark, table_path(folder, "purchase_ledger"), files_per_batch)
     streaming.run_to_completion(streaming.monthly_revenue_stream(src, table, ckpt))
     return streaming.read_monthly_revenue(spark, table)
-
-

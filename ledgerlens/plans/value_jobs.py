@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import reports, value
 from ledgerlens.operators.cleaning import ledger_rows
+from ledgerlens.session import output_dir
+from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import read_ledger
 
 
-def horizon_clv(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ledger customer's 12-month projected value and tier (the upload service's formula)."""
-    return value.score_horizon(read_ledger(spark, folder), 12)
+def horizon_clv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each ledger customer's 12-month projected value and tier (the upload service's formula).
+
+    The result table is written as the newest run under ``out_dir`` and returned from there.
+    """
+    scored = value.score_horizon(read_ledger(spark, folder), 12)
+    return sinks.write_results(scored, output_dir(spark, "horizon_clv", out_dir))
 
 
 def annual_clv(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +47,7 @@ def approx_tier_thresholds(spark: SparkSession, folder: str, rank_error: float =
     however many customers there are; ``n`` is exact.
     """
     accuracy = int(10 / rank_error)
-    horizon = value.score_horizon(read_ledger(spark, folder))
-    annual, _ = _annual(spark, folder)
+    ledger = read_ledger(spark, folder)
 
     def approx(df: DataFrame, col: str, name: str) -> DataFrame:
         q = F.percentile_approx(col, [0.4, 0.7, 0.9], accuracy)
@@ -50,12 +55,13 @@ def approx_tier_thresholds(spark: SparkSession, folder: str, rank_error: float =
             F.lit(name).alias("profile"), "n", F.col("_q")[0].alias("q40"), F.col("_q")[1].alias("q70"),
             F.col("_q")[2].alias("q90"))
 
-    return approx(horizon, "clv", "horizon").unionByName(approx(annual, "clv_simple", "annual"))
+    return (approx(value.horizon_metrics(ledger), "clv", "horizon")
+            .unionByName(approx(value.annual_metrics(ledger_rows(ledger)), "clv_simple", "annual")))
 
 
 def approx_segment_medians(spark: SparkSession, folder: str, rank_error: float = 0.01) -> DataFrame:
     """Median annual value per segment from bounded quantile sketches; counts are exact."""
-    annual, _ = _annual(spark, folder)
+    annual = value.annual_metrics(ledger_rows(read_ledger(spark, folder)))
     return (annual.filter(F.col("segment").isNotNull()).groupBy("segment")
                   .agg(F.count(F.lit(1)).alias("customers"),
                        F.percentile_approx("clv_simple", 0.5, int(10 / rank_error)).alias("clv_median")))

@@ -78,3 +78,8 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A folder for intermediate tables beside the checkpoint folder (shared storage)."""
     base = ensure_checkpoint_dir(spark)
     return base.rstrip("/") + "/ledgerlens/" + name
+
+
+def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """``out_dir``, or a new scratch folder for a job that was given none."""
+    return out_dir or scratch_dir(spark, f"{name}-{uuid.uuid4().hex}")

@@ -78,13 +78,13 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
-def latest_run(spark: SparkSession, base: str) -> str:
-    """The newest finished run under ``base``: its manifest is written last."""
+def latest_run(spark: SparkSession, base: str, last_file: str = "metadata/_SUCCESS") -> str:
+    """The newest finished run under ``base``, which has the file that is written last (an export's manifest)."""
     jvm = spark.sparkContext._jvm
     runs = jvm.org.apache.hadoop.fs.Path(f"{base}/runs")
     fs = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = sorted(st.getPath().getName() for st in fs.listStatus(runs)
-                   if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "metadata/_SUCCESS")))
+                   if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), last_file)))
     if not names:
         raise FileNotFoundError(f"no finished run under {base}")
     return f"{base}/runs/{names[-1]}"
@@ -116,9 +116,16 @@ def read_manifest(spark: SparkSession, base: str) -> DataFrame:
                     "statistics.total_revenue", "statistics.avg_transaction", "statistics.clv_stats")
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Write rejected upload rows, unchanged plus a reason, into a new folder ``path``."""
-    rejects.write.mode("errorifexists").parquet(path)
+def write_results(df: DataFrame, base: str) -> DataFrame:
+    """Write ``df`` as the newest run under ``base`` and return the written table."""
+    path = run_folder(base, dt.datetime.now(dt.timezone.utc))
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_results(spark: SparkSession, base: str) -> DataFrame:
+    """The newest table that ``write_results`` finished under ``base``."""
+    return spark.read.parquet(latest_run(spark, base, "_SUCCESS"))
 
 
 def export_localized(localized: DataFrame, base: str, at: dt.datetime | None = None) -> str:
@@ -140,4 +147,4 @@ def table_fingerprint(df: DataFrame, **params) -> DataFrame:
 
 
 __all__ = ["LEDGER_SCHEMA", "check_contract", "read_purchases_csv", "write_csv_table", "read_exported",
-           "write_manifest", "read_manifest", "run_folder", "latest_run", "write_quarantine", "export_localized", "table_fingerprint"]
+           "write_manifest", "read_manifest", "run_folder", "latest_run", "write_results", "read_results", "export_localized", "table_fingerprint"]

@@ -6,10 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens.functions.numeric import MONEY
+from ledgerlens.sources.sinks import folder_exists
 from ledgerlens.sources.tables import LEDGER_SCHEMA
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
@@ -44,10 +44,8 @@ def ledger_table_source(spark: SparkSession, path: str, files_per_batch: int | N
 
 def _read_changelog(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The batch folders written so far; an empty table before the first batch."""
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch_id int")
+    schema = f"{schema}, batch_id int"
+    return spark.read.schema(schema).parquet(table) if folder_exists(spark, table) else spark.createDataFrame([], schema)
 
 
 def _batch_path(table: str, batch_id: int) -> str:
