@@ -66,7 +66,7 @@ def reveal(text: str) -> tuple[str, np.ndarray] | None:
     """The rewritten text and the source start of each of its characters, with the source's length at the end; None if nothing is disguised."""
     plain = text.translate(TO_ASCII) if not text.isascii() and DISGUISED_LETTER.search(text) else text
     edits = [(m.start(), m.end(), "".join(DIGIT_WORDS[w] for w in re.split("[ -]", m[0].lower()))) for m in SPELLED.finditer(plain)]
-    if SPOKEN_HINT.search(plain):
+    if SPOKEN_HINT.search(plain) or " @" in plain or "@ " in plain:
         for m in SPOKEN.finditer(plain):
             if m[1] != "@" or re.search(r"(?i)dot|[\[({]", m[2]):
                 # A bare word "at" needs a "dot" or bracket beside it, or it is prose.

@@ -140,6 +140,14 @@ def test_personal_data_in_disguise():
     assert pii.find_spans(None) == pii.find_spans("") == ([], [])
 
 
+@pytest.mark.parametrize("address", ["john @ example.com", "john @example.com", "john@ example.com"])
+def test_address_with_blanks_around_its_sign(address):
+    # Made-up addresses, in a text without any other disguise.
+    text = f"Schreib {address}, bitte"
+    base, found = pii.find_spans(text)
+    assert base == [] and [(k, text[a:b]) for k, a, b in found] == [("email", address)]
+
+
 def test_models_learn_and_take_odd_texts(spark):
     rows = [("the house and the garden " * n, "en") for n in range(1, 30)] + [("das Haus und der Garten " * n, "de") for n in range(1, 30)] + [(None, "en"), ("x", None)]
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string").withColumn("lang2", F.lit(1)))
