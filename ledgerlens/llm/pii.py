@@ -34,9 +34,11 @@ LOOKALIKES = dict(zip("аеорсухіјѕАВЕКМНОРСТХІЈЅοαΑΒ
 TO_ASCII = str.maketrans(LOOKALIKES | {chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)})
 DISGUISED_LETTER = re.compile("[Ͱ-ӿ！-～]")
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
-#: Four spelled digits or more in a row; fewer are prose.
-SPELLED = re.compile(rf"(?i)\b{_DIGIT}(?:[\x20-]{_DIGIT}){{3,}}\b")
+_DIGIT = "(?ai:" + "|".join(DIGIT_WORDS) + ")"
+#: Spelled digits in a row. Fewer than four are prose, unless they belong to a number.
+SPELLED = re.compile(rf"\b{_DIGIT}(?:[\x20-]{_DIGIT})*\b")
+#: Digits, some of them spelled, with the signs that numbers have between them.
+MIXED = re.compile(rf"\+?(?:[0-9]|\b{_DIGIT}\b)(?:[\x20().-]*(?:[0-9]|\b{_DIGIT}\b)){{3,}}")
 _AT, _DOT = r"(?:\x20?[\[({]\x20?at\x20?[\])}]\x20?|\x20at\x20|\x20?@\x20?)", r"(?:\x20?[\[({]\x20?(?:dot|\.)\x20?[\])}]\x20?|\x20dot\x20|\.)"
 #: An address with at least one word or bracket for a sign.
 SPOKEN = re.compile(rf"(?i)[a-z0-9._%+-]+({_AT})[a-z0-9-]+((?:{_DOT}[a-z0-9-]+)+)")
@@ -62,10 +64,28 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
             for m in PATTERNS[kind].finditer(text) if _holds(kind, m[0])]
 
 
+def _digits(run: re.Match[str]) -> str:
+    return "".join(DIGIT_WORDS[word] for word in re.split("[ -]", run[0].lower()))
+
+
+def _spelled_runs(text: str) -> list[re.Match[str]]:
+    """Runs of spelled digits that are no prose: long ones, and those that complete a number."""
+    runs = list(SPELLED.finditer(text))
+    kept = [run for run in runs if len(_digits(run)) > 3]
+    for mixed in MIXED.finditer(text) if runs else ():
+        words = [word.span() for word in re.finditer(_DIGIT, mixed[0])]
+        # Up to three words at either end may be prose beside the number.
+        parts = [(mixed.start() + start, mixed.start() + end) for start in (0, *(w[1] for w in words[:3])) for end in (len(mixed[0]), *(w[0] for w in words[:-4:-1])) if start < end]
+        counts = [len(plain_spans(SPELLED.sub(_digits, text[start:end]))) for start, end in parts] if words else [0]
+        if max(counts):
+            kept += SPELLED.finditer(text, *parts[counts.index(max(counts))])
+    return kept
+
+
 def reveal(text: str) -> tuple[str, np.ndarray] | None:
     """The rewritten text and the source start of each of its characters, with the source's length at the end; None if nothing is disguised."""
     plain = text.translate(TO_ASCII) if not text.isascii() and DISGUISED_LETTER.search(text) else text
-    edits = [(m.start(), m.end(), "".join(DIGIT_WORDS[w] for w in re.split("[ -]", m[0].lower()))) for m in SPELLED.finditer(plain)]
+    edits = [(*run.span(), _digits(run)) for run in _spelled_runs(plain)]
     if SPOKEN_HINT.search(plain) or " @" in plain or "@ " in plain:
         for m in SPOKEN.finditer(plain):
             if m[1] != "@" or re.search(r"(?i)dot|[\[({]", m[2]):
@@ -77,7 +97,7 @@ def reveal(text: str) -> tuple[str, np.ndarray] | None:
     if plain == text and not edits:
         return None
     out, starts, at = [], [], 0
-    for start, end, new in sorted(edits):
+    for start, end, new in sorted(edits, key=lambda e: (e[0], -e[1])):
         if start < at:
             continue
         out += [plain[at:start], new]

@@ -148,6 +148,23 @@ def test_address_with_blanks_around_its_sign(address):
     assert base == [] and [(k, text[a:b]) for k, a, b in found] == [("email", address)]
 
 
+@pytest.mark.parametrize("kind, number", [
+    ("phone", "+1 five five five 867 5309"), ("phone", "+one 555 (eight six seven) 53-zero-nine"), ("card", "four 111 1111 1111 1111"),
+    ("card", "4111 one one 11 1111 111 one"), ("card", "four one one one 1111 1111 1111"), ("ip", "one nine two.168.zero.1")])
+def test_numbers_of_digits_and_words(kind, number):
+    # Made-up numbers.
+    for text in (f"Call {number}, or one of two", f"no. {number}"):
+        assert [(k, text[a:b]) for k, a, b in pii.find_spans(text)[1]] == [(kind, number)]
+    if kind == "card":
+        text = f"card {number} one of two"
+        assert [(k, text[a:b]) for k, a, b in pii.find_spans(text)[1]] == [(kind, number)]
+
+
+def test_spelled_digits_in_prose():
+    for text in ("one of 12 or two, three 4 five", "In 2019 one two three went", "ſix ſix ſix ſix", "fıve fıve fıve fıve 5", "chapter one ..... 5"):
+        assert pii.find_spans(text) == ([], [])
+
+
 def test_models_learn_and_take_odd_texts(spark):
     rows = [("the house and the garden " * n, "en") for n in range(1, 30)] + [("das Haus und der Garten " * n, "de") for n in range(1, 30)] + [(None, "en"), ("x", None)]
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string").withColumn("lang2", F.lit(1)))
