@@ -2,7 +2,7 @@
 
 A text is a vector of its one- to three-letter runs, weighted by TF-IDF. Each language has a few
 centroids, clustered from labelled texts. The centroid with the largest cosine gives the
-language; a text that is much farther from it than any text learned from is rejected.
+language; a text that is much farther from it than known texts of its length is rejected.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from ledgerlens.llm.texts import fold, read_documents, small_batches
 
 SIZE = 4096
 UNKNOWN = "und"
+#: Texts are of like length if their numbers of different n-grams have the same power of two below.
+LENGTHS = SIZE.bit_length()
 _OTHER = re.compile(r"[\W\d_]+")
 _LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -44,7 +46,7 @@ def ngram_counts(text: str | None, block: int = 1 << 20) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``centroids``: unit vectors; ``languages``: the language of each; ``least``: the cosine below which a text is rejected."""
+    """``centroids``: unit vectors; ``languages``: the language of each; ``least``: for each, the cosines below which texts of each length are rejected."""
 
     weights: np.ndarray
     centroids: np.ndarray
@@ -63,10 +65,16 @@ class LanguageModel:
             return []
         if not self.languages:
             return [(UNKNOWN, 0.0, True)] * len(texts)
-        near = self.vectors(np.log1p([ngram_counts(text) for text in texts])) @ self.centroids.T
+        logs = np.log1p([ngram_counts(text) for text in texts])
+        near = self.vectors(logs) @ self.centroids.T
         best = near.argmax(1)
-        return [(self.languages[b], float(np.clip(row[b], 0, 1)), bool(row[b] < self.least[b])) if text and _LETTER.search(text) else (UNKNOWN, 0.0, True)
-                for text, row, b in zip(texts, near, best)]
+        return [(self.languages[b], float(np.clip(row[b], 0, 1)), bool(row[b] < self.least[b, length])) if text and _LETTER.search(text) else (UNKNOWN, 0.0, True)
+                for text, row, b, length in zip(texts, near, best, _lengths(logs))]
+
+
+def _lengths(logs: np.ndarray) -> np.ndarray:
+    """The power of two below each text's number of different n-grams."""
+    return np.log2(np.maximum((logs > 0).sum(1), 1)).astype(int)
 
 
 def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
@@ -81,6 +89,22 @@ def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray
     return centers
 
 
+def _least_cosines(vectors: np.ndarray, lengths: np.ndarray, clusters: int, few: int = 10) -> np.ndarray:
+    """Cosines by length that texts of a language hardly ever fall below.
+
+    Each half of the texts is compared with centroids of the other, as texts to come will be. A length
+    with few texts borrows shorter ones, then longer ones, which a short text comes less near than.
+    """
+    near = np.ones(len(vectors))
+    for half in (0, 1) if len(vectors) > 1 else ():
+        near[half::2] = (vectors[half::2] @ _cluster(vectors[1 - half :: 2], clusters).T).max(1)
+    least = []
+    for length in range(LENGTHS):
+        order = np.argsort(np.where(lengths <= length, length - lengths, LENGTHS + lengths), kind="stable")[: max(few, (lengths == length).sum())]
+        least.append(0.6 * np.quantile(near[order] * np.sqrt(2.0 ** np.minimum(0, length - lengths[order])), 0.01))
+    return np.array(least)
+
+
 def fit_languages(labelled: DataFrame, clusters: int = 3, sample: int = 4000) -> LanguageModel:
     """Centroids from the ``text`` and ``lang`` of about ``sample`` rows, as many of each language.
 
@@ -91,7 +115,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 3, sample: int = 4000) ->
     usable = labelled.where("lang is not null and text is not null").select("text", "lang")
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel(np.ones(SIZE, np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros(0))
+        return LanguageModel(np.ones(SIZE, np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros((0, LENGTHS)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / len(sizes) / n))])
     drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).distinct().limit(2 * sample)
 
@@ -103,16 +127,16 @@ def fit_languages(labelled: DataFrame, clusters: int = 3, sample: int = 4000) ->
 
     rows = sorted((lang, bytes(logs)) for lang, logs in drawn.mapInArrow(count, "lang string, logs binary").where("logs is not null").collect())
     if not rows:
-        return LanguageModel(np.ones(SIZE, np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros(0))
+        return LanguageModel(np.ones(SIZE, np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros((0, LENGTHS)))
     langs, logs = np.array([r[0] for r in rows]), np.stack([np.frombuffer(zlib.decompress(r[1]), "<f2") for r in rows])
-    model = LanguageModel((np.log((1 + len(rows)) / (1 + (logs > 0).sum(0))) + 1).astype(np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros(0))
-    vectors, centers, least = model.vectors(logs), [], []
+    model = LanguageModel((np.log((1 + len(rows)) / (1 + (logs > 0).sum(0))) + 1).astype(np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros((0, LENGTHS)))
+    vectors, lengths, centers, least = model.vectors(logs), _lengths(logs), [], []
     for lang in np.unique(langs):
         own = vectors[langs == lang]
         found = _cluster(own, clusters)
         centers.append(found)
         model.languages += [str(lang)] * len(found)
-        least += [0.2 * float((own @ found.T).max(1).min())] * len(found)
+        least += [_least_cosines(own, lengths[langs == lang], clusters)] * len(found)
     model.centroids, model.least = np.concatenate(centers).astype(np.float32), np.array(least)
     return model
 

@@ -165,6 +165,23 @@ def test_spelled_digits_in_prose():
         assert pii.find_spans(text) == ([], [])
 
 
+def test_unseen_languages_are_rejected_at_any_length(spark):
+    words = {
+        "en": "the house and garden are old but people who live there like to walk in woods every morning with their dogs when weather is good for them after long winter nights",
+        "de": "das Haus und der Garten sind alt aber die Leute wohnen gern dort weil sie jeden Morgen mit ihren Hunden durch den Wald gehen wenn das Wetter nach langen Nächten gut ist",
+    }
+    rnd = random.Random(5)
+    varied = lambda lang, n: " ".join(rnd.choices(words[lang].split(), k=n))
+    rows = [(varied(lang, n), lang) for lang in words for n in [*[1] * 30, *range(2, 80)]]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    known = [varied(lang, n) for lang in words for n in (1, 1, 2, 3, 5, 10, 30, 60, 200)]
+    assert not any(rejected for _, _, rejected in model.predict(known))
+    unseen = ["Дом и сад уже старые, но люди охотно живут там и каждое утро гуляют с собаками по лесу, когда стоит хорошая погода",
+              "Το σπίτι και ο κήπος είναι παλιά, αλλά οι άνθρωποι ζουν εκεί με χαρά και περπατούν κάθε πρωί στο δάσος με τα σκυλιά τους",
+              "Talo ja puutarha ovat vanhoja, mutta ihmiset asuvat siellä mielellään ja kävelevät joka aamu metsässä koiriensa kanssa"]
+    assert all(rejected for _, _, rejected in model.predict([text * n for text in unseen for n in (1, 5)]))
+
+
 def test_models_learn_and_take_odd_texts(spark):
     rows = [("the house and the garden " * n, "en") for n in range(1, 30)] + [("das Haus und der Garten " * n, "de") for n in range(1, 30)] + [(None, "en"), ("x", None)]
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string").withColumn("lang2", F.lit(1)))
