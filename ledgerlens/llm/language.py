@@ -106,14 +106,14 @@ def _least_cosines(vectors: np.ndarray, lengths: np.ndarray, clusters: int, few:
 
 
 def fit_languages(labelled: DataFrame, clusters: int = 3, sample: int = 4000) -> LanguageModel:
-    """Centroids from the ``text`` and ``lang`` of about ``sample`` rows, as many of each language.
+    """Centroids from the ``text`` and ``lang`` of about ``sample`` different texts, as many of each language.
 
     Rows without letters or language are left out. Which rows are drawn depends on their text alone,
     and copies of a text count once, so that a large group of copies can't fill the sample.
     """
     small_batches(labelled.sparkSession)
     usable = labelled.where("lang is not null and text is not null").select("text", "lang")
-    sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    sizes = {row["lang"]: max(1, row["texts"]) for row in usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
     if not sizes:
         return LanguageModel(np.ones(SIZE, np.float32), np.zeros((0, SIZE), np.float32), [], np.zeros((0, LENGTHS)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / len(sizes) / n))])

@@ -182,6 +182,12 @@ def test_unseen_languages_are_rejected_at_any_length(spark):
     assert all(rejected for _, _, rejected in model.predict([text * n for text in unseen for n in (1, 5)]))
 
 
+def test_languages_of_copies_are_learned(spark):
+    texts = ["der Hund schläft", "le chien dort", "el perro duerme", "il cane dorme"]
+    copies = spark.range(8000).select(F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % 4 + 1).cast("int")).alias("text"), (F.col("id") % 4).cast("string").alias("lang"))
+    assert set(language.fit_languages(copies, sample=40).languages) == {"0", "1", "2", "3"}
+
+
 def test_models_learn_and_take_odd_texts(spark):
     rows = [("the house and the garden " * n, "en") for n in range(1, 30)] + [("das Haus und der Garten " * n, "de") for n in range(1, 30)] + [(None, "en"), ("x", None)]
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string").withColumn("lang2", F.lit(1)))
