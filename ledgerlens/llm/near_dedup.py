@@ -130,7 +130,8 @@ def _first_pairs(few: DataFrame, crowded: DataFrame) -> DataFrame:
         F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"), F.col("hub.signature").alias("s_a"), F.col("signature").alias("s_b"))
     pairs = pairs.unionByName(many).where(_close(F.col("n_a"), F.col("n_b"))).distinct()
     equal = F.size(F.filter(F.sequence(F.lit(1), F.lit(3 * PARTS)), lambda i: F.substring("s_a", i, F.lit(1)) == F.substring("s_b", i, F.lit(1))))
-    return pairs.where(equal > PARTS).select("a", "b", "n_a", "n_b")
+    # Of similar pairs one in 300 million agrees in fewer symbols.
+    return pairs.where(equal > PARTS // 2).select("a", "b", "n_a", "n_b")
 
 
 def _common_shingles(sets: DataFrame) -> np.ndarray:

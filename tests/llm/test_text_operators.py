@@ -73,6 +73,13 @@ def test_exact_and_near_duplicates_match_brute_force(documents, texts):
     assert all(near[i]["n_shingles"] == len(sets[i]) for i in sets)
 
 
+def test_near_duplicates_with_few_equal_symbols(spark):
+    # Six of eight shingles are shared, but only five of 24 symbols.
+    rows = [(1, "w4218 b c d e f g h i j k"), (2, "w8480 b c d e f g h i j k")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["component_id"] for r in found.collect()} == {1}
+
+
 def _runs(text: str) -> list[str]:
     """The text split where white space runs stand."""
     out, last = [""], False
