@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.suffix_array import common_prefixes, suffix_array
@@ -170,19 +170,29 @@ def remove_repeats(documents: DataFrame, crowded: int = 500) -> DataFrame:
     Null texts are empty. Repeated rows are texts of their own, so those of a window's length or more are removed whole.
     ``kept`` may end within a character. Cores in more than ``crowded`` places are counted rather than sorted, with equal results.
     """
-    spark = documents.sparkSession
-    small_batches(spark)
+    small_batches(documents.sparkSession)
     texts = materialize(documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")), "texts")
     pieces = materialize(texts.select("row", "text").mapInArrow(_pieces, "row long, first long, shift int, windows int, core long"), "window-pieces")
-    places = pieces.groupBy("core").agg(F.count("*").alias("places")).where("places > 1")
+    # Written, so that the join below can split a core that very many texts share.
+    places = materialize(pieces.groupBy("core").agg(F.count("*").alias("places")).where("places > 1"), "shared-cores")
+    shared = pieces.join(places, "core").groupBy("row").agg(F.collect_list(F.struct("first", "shift", "windows", "core", "places")).alias("pieces"))
+    # Only texts with shared pieces are shuffled again below.
+    texts = materialize(texts.join(shared, "row", "left"), "texts-with-pieces")
+    settled, open_texts = texts.where("pieces is null"), texts.where("pieces is not null")
     string = F.expr(f"""substring(text, int(first + 1), shift) || unhex(lpad(hex(core), 16, '0'))
                         || substring(text, int(first + shift + {CORE + 1}), windows + {PIECE - 2} - shift)""")
-    shared = materialize(pieces.join(places, "core").join(texts.select("row", "text"), "row").select("row", "first", "shift", "windows", "core", "places", string.alias("string")), "shared-pieces")
-    sorted_marks = (shared.where(F.col("places") <= crowded).select("row", "first", "windows", "core", "string").repartition("core").sortWithinPartitions("core")
+
+    def strings(in_crowds: Column) -> DataFrame:
+        return (open_texts.select("row", "text", F.explode(F.filter("pieces", lambda p: (p["places"] > crowded) == in_crowds)).alias("_piece"))
+                .select("row", "text", "_piece.*").select("row", "first", "shift", "windows", "core", string.alias("string")))
+
+    sorted_marks = (strings(F.lit(False)).drop("shift").repartition("core").sortWithinPartitions("core")
                     .mapInArrow(_sort_pieces, "row long, first long, again long"))
-    marks = (sorted_marks.unionByName(_count_windows(shared.where(F.col("places") > crowded))).where("again != 0")
+    marks = (sorted_marks.unionByName(_count_windows(materialize(strings(F.lit(True)), "crowded-pieces"))).where("again != 0")
              .groupBy("row").agg(F.collect_list(F.struct("first", "again")).alias("marks")))
-    return texts.join(marks, "row", "left").select("doc_id", "text", "marks").mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    marked = open_texts.join(marks, "row", "left").select("doc_id", "text", "marks")
+    unmarked = settled.select("doc_id", "text", F.lit(None).cast("array<struct<first:bigint,again:bigint>>").alias("marks"))
+    return marked.unionByName(unmarked).mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
