@@ -59,7 +59,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ledgerlens jobs")
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+#: Makes Spark delete a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def materialize(df: DataFrame, name: str = "table", drop_shuffles: bool = False) -> DataFrame:
     """Write ``df`` as parquet under the checkpoint folder and read it back, cutting lineage.
 
     Used for customer-level tables that several later jobs read (counts, range edges,
@@ -67,10 +71,18 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     re-reads the written table instead of re-running the ledger aggregation. Unlike an
     RDD checkpoint, the write computes its input once, and the read-back carries file
     statistics that adaptive execution uses to size joins.
+
+    With ``drop_shuffles`` the shuffle files behind the table are deleted once it is written, not
+    when the driver happens to collect garbage. Large tables in many steps need that disk.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, str(drop_shuffles or before == "true").lower())
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
