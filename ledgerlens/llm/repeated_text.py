@@ -174,10 +174,10 @@ def remove_repeats(documents: DataFrame, crowded: int = 500) -> DataFrame:
     texts = materialize(documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")), "texts")
     pieces = materialize(texts.select("row", "text").mapInArrow(_pieces, "row long, first long, shift int, windows int, core long"), "window-pieces")
     # Written, so that the join below can split a core that very many texts share.
-    places = materialize(pieces.groupBy("core").agg(F.count("*").alias("places")).where("places > 1"), "shared-cores")
-    shared = pieces.join(places, "core").groupBy("row").agg(F.collect_list(F.struct("first", "shift", "windows", "core", "places")).alias("pieces"))
+    places = materialize(pieces.groupBy("core").agg(F.count("*").alias("places")).where("places > 1"), "shared-cores", drop_shuffles=True)
+    shared = materialize(pieces.join(places, "core").groupBy("row").agg(F.collect_list(F.struct("first", "shift", "windows", "core", "places")).alias("pieces")), "shared-pieces", drop_shuffles=True)
     # Only texts with shared pieces are shuffled again below.
-    texts = materialize(texts.join(shared, "row", "left"), "texts-with-pieces")
+    texts = materialize(texts.join(shared, "row", "left"), "texts-with-pieces", drop_shuffles=True)
     settled, open_texts = texts.where("pieces is null"), texts.where("pieces is not null")
     string = F.expr(f"""substring(text, int(first + 1), shift) || unhex(lpad(hex(core), 16, '0'))
                         || substring(text, int(first + shift + {CORE + 1}), windows + {PIECE - 2} - shift)""")
