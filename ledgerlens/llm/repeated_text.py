@@ -140,16 +140,18 @@ def _count_windows(pieces: DataFrame) -> DataFrame:
     different = materialize(pieces.groupBy(*same).agg(F.count("*").alias("copies")), "different-pieces")
     single = different.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))).withColumn("window", F.unhex(F.md5(F.expr(f"substring(string, at + 1, {SHORT})"))))
     again = single.groupBy("window").agg(F.sum("copies").alias("_n")).where("_n > 1").select("window")
-    found = single.join(again, "window", "left_semi").groupBy(*same).agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("again"))
+    found = materialize(single.join(again, "window", "left_semi").groupBy(*same).agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("again")), "repeated-windows")
     return pieces.join(found, same).select("row", "first", "again")
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
+        for doc_id, text, has_copy, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "has_copy", "marks"))):
             removed, spans, kept = 0, 0, text
-            if marks:
+            if has_copy and len(text) >= WINDOW:
+                removed, spans, kept = len(text), 1, b""
+            elif marks:
                 first = np.array([m["first"] for m in marks])[:, None]
                 bits = np.array([m["again"] for m in marks]).view(np.uint64)[:, None] >> np.arange(PIECE, dtype=np.uint64) & np.uint64(1)
                 starts = (first + np.arange(PIECE))[bits == 1]
@@ -171,13 +173,17 @@ def remove_repeats(documents: DataFrame, crowded: int = 500) -> DataFrame:
     ``kept`` may end within a character. Cores in more than ``crowded`` places are counted rather than sorted, with equal results.
     """
     small_batches(documents.sparkSession)
-    texts = materialize(documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")), "texts")
+    texts = materialize(documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+                        .withColumn("digest", F.unhex(F.md5("text"))), "texts")
     pieces = materialize(texts.select("row", "text").mapInArrow(_pieces, "row long, first long, shift int, windows int, core long"), "window-pieces")
     # Written, so that the join below can split a core that very many texts share.
     places = materialize(pieces.groupBy("core").agg(F.count("*").alias("places")).where("places > 1"), "shared-cores", drop_shuffles=True)
-    shared = materialize(pieces.join(places, "core").groupBy("row").agg(F.collect_list(F.struct("first", "shift", "windows", "core", "places")).alias("pieces")), "shared-pieces", drop_shuffles=True)
+    # Of equal texts all windows repeat, so one of them is enough to compare with others.
+    groups = materialize(texts.groupBy("digest").agg(F.min("row").alias("_first"), F.count("*").alias("_n")).where("_n > 1"), "equal-texts")
+    copies = materialize(texts.select("row", "digest").join(groups, "digest").select("row", (F.col("row") != F.col("_first")).alias("is_copy")), "copies")
+    shared = materialize(pieces.join(places, "core").join(copies.where("is_copy"), "row", "left_anti").groupBy("row").agg(F.collect_list(F.struct("first", "shift", "windows", "core", "places")).alias("pieces")), "shared-pieces", drop_shuffles=True)
     # Only texts with shared pieces are shuffled again below.
-    texts = materialize(texts.join(shared, "row", "left"), "texts-with-pieces", drop_shuffles=True)
+    texts = materialize(texts.drop("digest").join(shared, "row", "left").join(copies.select("row", F.lit(True).alias("has_copy")), "row", "left"), "texts-with-pieces", drop_shuffles=True)
     settled, open_texts = texts.where("pieces is null"), texts.where("pieces is not null")
     string = F.expr(f"""substring(text, int(first + 1), shift) || unhex(lpad(hex(core), 16, '0'))
                         || substring(text, int(first + shift + {CORE + 1}), windows + {PIECE - 2} - shift)""")
@@ -190,8 +196,8 @@ def remove_repeats(documents: DataFrame, crowded: int = 500) -> DataFrame:
                     .mapInArrow(_sort_pieces, "row long, first long, again long"))
     marks = (sorted_marks.unionByName(_count_windows(materialize(strings(F.lit(True)), "crowded-pieces"))).where("again != 0")
              .groupBy("row").agg(F.collect_list(F.struct("first", "again")).alias("marks")))
-    marked = open_texts.join(marks, "row", "left").select("doc_id", "text", "marks")
-    unmarked = settled.select("doc_id", "text", F.lit(None).cast("array<struct<first:bigint,again:bigint>>").alias("marks"))
+    marked = open_texts.join(marks, "row", "left").select("doc_id", "text", "has_copy", "marks")
+    unmarked = settled.select("doc_id", "text", "has_copy", F.lit(None).cast("array<struct<first:bigint,again:bigint>>").alias("marks"))
     return marked.unionByName(unmarked).mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
