@@ -172,17 +172,20 @@ def annual_metrics(rows: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+    return with_annual_value(m).withColumn("std_check", round_half_even(F.col("_std"), 2)).drop("_sum", "_std")
+
+
+def with_annual_value(m: DataFrame) -> DataFrame:
+    """Add revenue, mean purchase, lifetime and both annual values from ``_sum, frequency, first_date, last_date``."""
     lifetime = tenure_months(F.datediff(F.col("last_date"), F.col("first_date")))
     span = F.greatest(F.col("lifetime_months"), F.lit(MIN_TENURE))
     return (m.withColumn("total_revenue", round_half_even(F.col("_sum"), 2))
              .withColumn("avg_check", round_half_even(F.col("_sum") / F.col("frequency"), 2))
-             .withColumn("std_check", round_half_even(F.col("_std"), 2))
              .withColumn("lifetime_months", lifetime)
              .withColumn("clv_simple",
                          round_half_even(F.col("avg_check") * (F.col("frequency") / span) * F.lit(float(ANNUAL_MONTHS)), 2))
              .withColumn("clv_with_trend",
-                         round_half_even(F.col("total_revenue") / span * F.lit(float(ANNUAL_MONTHS)) * F.lit(TREND_UPLIFT), 2))
-             .drop("_sum", "_std"))
+                         round_half_even(F.col("total_revenue") / span * F.lit(float(ANNUAL_MONTHS)) * F.lit(TREND_UPLIFT), 2)))
 
 
 def finish_annual(m: DataFrame, n: int) -> DataFrame:

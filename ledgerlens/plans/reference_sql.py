@@ -562,6 +562,52 @@ SELECT date_trunc('month', "date")::DATE AS month, CAST(SUM(CAST(amount AS DECIM
        COUNT(*) AS purchases, COUNT(DISTINCT customer_id) AS customers
 FROM usable GROUP BY 1"""
 
+_QUARTERS = """quarters AS (
+  SELECT (last_day(DATE '2022-09-01' + to_months(3 * i::INT)))::DATE AS quarter_end FROM range(12) t(i)
+)"""
+
+TIER_MIGRATION_SQL = f"""WITH {_LEDGER_ROWS}, {_QUARTERS}, m AS (
+  SELECT quarter_end, customer_id, CAST(SUM(CAST(amount AS DECIMAL(18,4))) AS DOUBLE) AS s, COUNT(*) AS n,
+         greatest(round_even((max("date") - min("date")) / 30.44e0 * 10, 0) / 10, 0.1e0) AS span
+  FROM quarters JOIN lrows ON "date" <= quarter_end GROUP BY ALL
+), v AS (
+  SELECT quarter_end, customer_id, round_even(round_even(s / n * 100, 0) / 100 * (n / span) * 12e0 * 100, 0) / 100 AS clv FROM m
+), q AS (
+  SELECT quarter_end, quantile_cont(clv, 0.4) AS q40, quantile_cont(clv, 0.7) AS q70, quantile_cont(clv, 0.9) AS q90 FROM v GROUP BY ALL
+), t AS (
+  SELECT quarter_end, customer_id, clv, CASE WHEN clv >= q90 THEN 'VIP' WHEN clv >= q70 THEN 'High' WHEN clv >= q40 THEN 'Medium' ELSE 'Low' END AS tier
+  FROM v JOIN q USING (quarter_end)
+)
+SELECT t.quarter_end, b.tier AS from_tier, t.tier AS to_tier, COUNT(*) AS customers,
+       CAST(SUM(CAST(b.clv AS DECIMAL(28,4))) AS DOUBLE) AS clv_before, CAST(SUM(CAST(t.clv AS DECIMAL(28,4))) AS DOUBLE) AS clv_after
+FROM t LEFT JOIN t b ON b.customer_id = t.customer_id AND b.quarter_end = last_day(t.quarter_end - INTERVAL 3 MONTH) GROUP BY ALL"""
+
+COHORT_REVENUE_SQL = f"""WITH {_LEDGER_ROWS}, r AS (
+  SELECT customer_id, amount, date_trunc('month', "date")::DATE AS month,
+         date_trunc('month', min("date") OVER (PARTITION BY customer_id))::DATE AS cohort FROM lrows
+), g AS (
+  SELECT cohort, datediff('month', cohort, month)::INT AS month_number, COUNT(DISTINCT customer_id) AS active_customers,
+         SUM(CAST(amount AS DECIMAL(18,4))) AS revenue FROM r GROUP BY ALL
+), c AS (SELECT cohort, COUNT(DISTINCT customer_id) AS cohort_customers FROM r GROUP BY ALL)
+SELECT cohort, month_number, cohort_customers, active_customers, active_customers / cohort_customers * 100 AS retention_percent,
+       revenue::DOUBLE AS revenue, (SUM(revenue) OVER w)::DOUBLE AS cumulative_revenue, (SUM(revenue) OVER w)::DOUBLE / cohort_customers AS revenue_per_customer
+FROM g JOIN c USING (cohort) WINDOW w AS (PARTITION BY cohort ORDER BY month_number)"""
+
+_CUTOFF = "DATE '2024-06-30'"
+
+CLV_BACKTEST_SQL = f"""WITH {_USABLE.replace("usable AS", "usable_all AS")}, usable AS (SELECT * FROM usable_all WHERE "date" <= {_CUTOFF}), {_HORIZON},
+{_LEDGER_ROWS}, past AS (SELECT * FROM lrows WHERE "date" <= {_CUTOFF}), {_annual_from("past")},
+later AS (
+  SELECT customer_id, CAST(SUM(CAST(amount AS DECIMAL(18,4))) AS DOUBLE) AS actual FROM lrows
+  WHERE "date" > {_CUTOFF} AND "date" <= {_CUTOFF} + INTERVAL 1 YEAR GROUP BY ALL
+), p AS (
+  SELECT 'horizon' AS profile, tier, customer_id, clv AS projected FROM horizon
+  UNION ALL SELECT 'annual', clv_category, customer_id, clv_simple FROM annual
+), a AS (SELECT p.*, coalesce(actual, 0) AS actual FROM p LEFT JOIN later USING (customer_id))
+SELECT profile, tier, COUNT(*) AS customers, avg(projected) AS mean_projected, avg(actual) AS mean_actual,
+       avg(abs(projected - actual)) AS mean_absolute_error, CASE WHEN avg(actual) <> 0 THEN (avg(projected) - avg(actual)) / avg(actual) * 100 END AS bias_percent
+FROM a GROUP BY ALL"""
+
 
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by job name."""

@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from ledgerlens.plans import ledger_jobs, quality_jobs, report_jobs, scenario_jobs, upload_jobs, value_jobs
+from ledgerlens.plans import history_jobs, ledger_jobs, quality_jobs, report_jobs, scenario_jobs, upload_jobs, value_jobs
 from ledgerlens.sources.tables import read_ledger
 from ledgerlens.operators.cleaning import usable_purchases
 from tests.conftest import data_root
 
 JOBS = [
-    (m, name) for m in (value_jobs, report_jobs, quality_jobs, scenario_jobs, upload_jobs, ledger_jobs)
+    (m, name) for m in (value_jobs, report_jobs, quality_jobs, scenario_jobs, upload_jobs, ledger_jobs, history_jobs)
     for name in dir(m)
     if not name.startswith("_") and callable(getattr(m, name)) and getattr(getattr(m, name), "__module__", "") == m.__name__
     and getattr(m, name).__code__.co_varnames[:2] == ("spark", "folder")
