@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import forecast, history
+from ledgerlens.operators import forecast, history, lifetime
 from ledgerlens.operators.cleaning import ledger_rows, usable_purchases
 from ledgerlens.session import materialize, output_dir
 from ledgerlens.sources import sinks
@@ -16,6 +16,7 @@ from ledgerlens.sources.tables import read_ledger
 COLUMNS = ("customer_id", "date", "amount")
 QUARTERS = tuple(history.quarter_ends(dt.date(2022, 9, 30), 12))
 CUTOFF = dt.date(2024, 6, 30)
+LAST_MONTH = dt.date(2025, 6, 30)
 HOUSE_ACCOUNT = "CUST_00000"
 
 
@@ -48,3 +49,8 @@ def forecast_revenue(spark: SparkSession, folder: str, day: dt.date = CUTOFF, ou
     written = sinks.write_results(forecasts.join(actual, "customer_id", "left").fillna(0.0, ["actual"]), f"{target}/forecasts")
     sinks.write_results(forecast.forecast_errors(written, rows, learned, day, HOUSE_ACCOUNT), f"{target}/errors")
     return written
+
+
+def probabilistic_clv(spark: SparkSession, folder: str, until: dt.date = LAST_MONTH) -> DataFrame:
+    """How likely each customer is still active at ``until``, and what to expect of them in the year after it."""
+    return lifetime.probabilistic_value(usable_purchases(read_ledger(spark, folder), COLUMNS), until)
