@@ -246,3 +246,21 @@ def stream_monthly_revenue(spark: SparkSession, folder: str, out_dir: str | None
     src = streaming.ledger_table_source(spark, table_path(folder, "purchase_ledger"), files_per_batch)
     streaming.run_to_completion(streaming.monthly_revenue_stream(src, table, ckpt))
     return streaming.read_monthly_revenue(spark, table)
+
+
+def stream_overdue_customers(spark: SparkSession, folder: str, out_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Stream the ledger and report customers who stay away much longer than usual, and when they return."""
+    table, ckpt = _stream_dirs(spark, "purchase_days", out_dir)
+    src = streaming.ledger_table_source(spark, table_path(folder, "purchase_ledger"), files_per_batch)
+    streaming.run_to_completion(streaming.purchase_days_stream(src, table, ckpt))
+    return streaming.read_overdue_customers(spark, table, read_profiles(spark, folder))
+
+
+def revenue_restatements(spark: SparkSession, folder: str, out_dir: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Stream the ledger and show how each month's revenue changed afterwards as late rows arrived."""
+    table, ckpt = _stream_dirs(spark, "restatements", out_dir)
+    src = streaming.ledger_table_source(spark, table_path(folder, "purchase_ledger"), files_per_batch)
+    streaming.run_to_completion(streaming.restatement_stream(src, table, ckpt))
+    return streaming.read_restatements(spark, table)

@@ -608,6 +608,24 @@ SELECT profile, tier, COUNT(*) AS customers, avg(projected) AS mean_projected, a
        avg(abs(projected - actual)) AS mean_absolute_error, CASE WHEN avg(actual) <> 0 THEN (avg(projected) - avg(actual)) / avg(actual) * 100 END AS bias_percent
 FROM a GROUP BY ALL"""
 
+STREAM_OVERDUE_CUSTOMERS_SQL = f"""WITH {_USABLE}, days AS (
+  SELECT DISTINCT customer_id, "date" AS day FROM usable
+), visits AS (
+  SELECT d.customer_id, day, lead(day) OVER (PARTITION BY d.customer_id ORDER BY day) AS returned_on,
+         3 * 7 * frequency_weeks AS most, (SELECT max("date") FROM usable) AS today
+  FROM days d JOIN customer_profiles p ON p.customer_id = d.customer_id AND frequency_weeks > 0 AND isfinite(frequency_weeks)
+)
+SELECT customer_id, day AS last_purchase, day + floor(most)::INT + 1 AS overdue_since, returned_on
+FROM visits WHERE coalesce(returned_on, today) - day > most"""
+
+REVENUE_RESTATEMENTS_SQL = f"""WITH {_LEDGER_ROWS}, k AS (
+  SELECT date_trunc('month', "date")::DATE AS month, greatest(date_trunc('month', "date"), date_trunc('month', ingested_at))::DATE AS known,
+         CAST(amount AS DECIMAL(18,4)) AS amount FROM lrows
+), g AS (SELECT month, known, COUNT(*) AS added_purchases, SUM(amount) AS added FROM k GROUP BY ALL)
+SELECT month, last_day(known) AS known_at, added_purchases, added::DOUBLE AS added_revenue, (SUM(added) OVER so_far)::DOUBLE AS revenue,
+       CASE WHEN SUM(added) OVER whole <> 0 THEN (SUM(added) OVER so_far)::DOUBLE / (SUM(added) OVER whole)::DOUBLE * 100 END AS complete_percent
+FROM g WINDOW so_far AS (PARTITION BY month ORDER BY known), whole AS (PARTITION BY month)"""
+
 
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by job name."""

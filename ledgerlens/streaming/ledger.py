@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,20 +43,53 @@ def ledger_table_source(spark: SparkSession, path: str, files_per_batch: int | N
     return ledger_source(spark, str(jvm_path.getParent().toString()), jvm_path.getName(), files_per_batch)
 
 
+#: Batches after which a table's changes are folded into a snapshot, so that readers take this many folders at most.
+SNAPSHOT_EVERY = 10
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the folders in ``path``; none if it doesn't exist."""
+    if not folder_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory())
+
+
+def _newest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> tuple[str | None, int]:
+    """Folder and last batch of a table's newest finished snapshot, of those before a batch if given; -1 without one."""
+    for name in reversed(_children(spark, f"{table}-snapshots")):
+        if (before is None or int(name.split("-")[0]) < before) and folder_exists(spark, f"{table}-snapshots/{name}/_SUCCESS"):
+            return f"{table}-snapshots/{name}", int(name.split("-")[0])
+    return None, -1
+
+
 def _read_changelog(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The batch folders written so far; an empty table before the first batch."""
+    """Rows of the newest snapshot and of the batches after it, with their ``batch_id``; an empty table before the first batch."""
     schema = f"{schema}, batch_id int"
-    return spark.read.schema(schema).parquet(table) if folder_exists(spark, table) else spark.createDataFrame([], schema)
+    snapshot, last = _newest_snapshot(spark, table)
+    later = [f"{table}/{name}" for name in _children(spark, table) if name.startswith("batch_id=") and int(name.split("=")[1]) > last]
+    rows = spark.read.schema(schema).parquet(snapshot) if snapshot else spark.createDataFrame([], schema)
+    return rows.unionByName(spark.read.schema(schema).option("basePath", table).parquet(*later)) if later else rows
 
 
 def _batch_path(table: str, batch_id: int) -> str:
     return os.path.join(table, f"batch_id={batch_id}")
 
 
-def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    # A replayed batch appends the same rows under the same batch_id again; readers keep
-    # one version per key, so the result does not change and nothing is ever deleted.
+def _write_batch(df: DataFrame, table: str, batch_id: int, keys: list[str]) -> None:
+    """Write a batch's changed rows, and every ``SNAPSHOT_EVERY`` batches the latest row of each key as a snapshot.
+
+    A replayed batch appends the same rows under the same batch_id again; readers keep one version
+    per key, so the result does not change and nothing is ever deleted.
+    """
+    spark = df.sparkSession
     df.write.mode("append").parquet(_batch_path(table, batch_id))
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        columns = [c for c in df.columns if c not in keys]
+        rows = _read_changelog(spark, table, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields))
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch_id")).alias("_r"), F.max("batch_id").alias("batch_id"))
+        latest.select(*keys, "_r.*", "batch_id").write.parquet(f"{table}-snapshots/{batch_id:012d}-{uuid.uuid4().hex}")
 
 
 def _usable(stream: DataFrame) -> DataFrame:
@@ -77,7 +111,7 @@ def merge_ledger_stream(source: DataFrame, table: str, checkpoint: str) -> DataS
                    .agg(F.min_by(F.struct(*LEDGER_COLUMNS), F.col("ingested_at")).alias("r"))
                    .select("r.*"))
     return (first.writeStream.outputMode("update")
-                 .foreachBatch(lambda df, bid: _write_batch(df, table, bid))
+                 .foreachBatch(lambda df, bid: _write_batch(df, table, bid, ["transaction_id"]))
                  .option("checkpointLocation", checkpoint))
 
 
@@ -104,7 +138,7 @@ def customer_metrics_stream(source: DataFrame, table: str, checkpoint: str) -> D
                     F.count(F.lit(1)).alias("purchase_count"),
                     F.min("date").alias("first_date"), F.max("date").alias("last_date")))
     return (metrics.writeStream.outputMode("update")
-                   .foreachBatch(lambda df, bid: _write_batch(df, table, bid))
+                   .foreachBatch(lambda df, bid: _write_batch(df, table, bid, ["customer_id"]))
                    .option("checkpointLocation", checkpoint))
 
 
@@ -132,7 +166,7 @@ def monthly_revenue_stream(source: DataFrame, table: str, checkpoint: str) -> Da
            .groupBy(F.trunc("date", "month").alias("month"), "customer_id")
            .agg(F.sum(F.col("amount").cast(MONEY)).alias("revenue_exact"), F.count(F.lit(1)).alias("purchases")))
     return (per.writeStream.outputMode("update")
-               .foreachBatch(lambda df, bid: _write_batch(df, table, bid))
+               .foreachBatch(lambda df, bid: _write_batch(df, table, bid, ["month", "customer_id"]))
                .option("checkpointLocation", checkpoint))
 
 

@@ -111,3 +111,52 @@ def test_folder_table_and_empty_stream(spark, scratch):
     assert got == {"A": 2, "B": 1}
     assert streaming.read_monthly_revenue(spark, os.path.join(scratch, "never_written")).count() == 0
     assert streaming.read_merged_ledger(spark, os.path.join(scratch, "never_written")).count() == 0
+
+
+def _arrivals(customers: int = 3) -> list[list]:
+    """25 made-up batches of a purchase for each customer, 10 days apart; some arrive two batches late, and each is delivered again."""
+    start, batches = dt.date(2024, 1, 1), [[] for _ in range(25)]
+    for i in range(25):
+        for c in range(customers):
+            if c == 1 and 8 <= i < 20:
+                continue  # stays away for 130 days
+            day = start + dt.timedelta(days=10 * i)
+            for at in {min(i + 2 * (i % 5 == 3), 24), min(i + 6, 24)}:
+                batches[at].append(_row(f"T{i}-{c}", f"C{c}", day, 10.0 + i, dt.datetime.combine(start, dt.time()) + dt.timedelta(days=10 * at, hours=c)))
+    return batches
+
+
+def test_snapshots_bound_what_readers_take(spark, scratch):
+    src_dir = os.path.join(scratch, "in")
+    os.makedirs(src_dir)
+    profiles = spark.createDataFrame([("C0", 2.0), ("C1", 2.0), ("C2", float("nan")), ("C9", 1.0)], "customer_id string, frequency_weeks double")
+    batches = _arrivals()
+
+    def run() -> None:
+        for stream, name in ((streaming.purchase_days_stream, "days"), (streaming.restatement_stream, "restated"), (streaming.customer_metrics_stream, "metrics")):
+            source = streaming.ledger_source(spark, src_dir, "ledger_*.parquet", 1)
+            streaming.run_to_completion(stream(source, f"{scratch}/{name}", f"{scratch}/{name}-ckpt"))
+
+    def overdue() -> set:
+        return {tuple(r) for r in streaming.read_overdue_customers(spark, f"{scratch}/days", profiles).collect()}
+
+    for i, rows in enumerate(batches[:15]):
+        _stage(spark, src_dir, i, rows)
+    run()
+    left, back = dt.date(2024, 1, 1) + dt.timedelta(days=70), dt.date(2024, 1, 1) + dt.timedelta(days=200)
+    since = left + dt.timedelta(days=43)
+    assert overdue() == {("C1", left, since, None)}
+    for i, rows in enumerate(batches[15:], 15):
+        _stage(spark, src_dir, i, rows)
+    run()
+    assert overdue() == {("C1", left, since, back)}
+    everything = spark.createDataFrame([r for b in batches for r in b], LEDGER_SCHEMA)
+    want = {r["customer_id"]: (r["n"], r["s"]) for r in usable_purchases(everything).groupBy("customer_id").agg(F.count("*").alias("n"), F.sum("amount").alias("s")).collect()}
+    assert {r["customer_id"]: (r["purchase_count"], r["total_revenue"]) for r in streaming.read_customer_metrics(spark, f"{scratch}/metrics").collect()} == want
+    restated = streaming.read_restatements(spark, f"{scratch}/restated").collect()
+    assert sum(r["added_purchases"] for r in restated) == sum(n for n, _ in want.values())
+    assert sum(r["added_revenue"] for r in restated) == sum(s for _, s in want.values())
+    assert len({r["month"] for r in restated}) < len(restated) and all(r["complete_percent"] <= 100 for r in restated)
+    # Batches before the newest snapshot are not read.
+    files = streaming.read_customer_metrics(spark, f"{scratch}/metrics").inputFiles()
+    assert files and not any(f"batch_id={i}/" in f for f in files for i in range(20))
