@@ -78,6 +78,15 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the folders in ``path``; none if it doesn't exist."""
+    if not folder_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory())
+
+
 def latest_run(spark: SparkSession, base: str, last_file: str = "metadata/_SUCCESS") -> str:
     """The newest finished run under ``base``, which has the file that is written last (an export's manifest)."""
     jvm = spark.sparkContext._jvm

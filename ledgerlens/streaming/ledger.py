@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens.functions.numeric import MONEY
-from ledgerlens.sources.sinks import folder_exists
+from ledgerlens.sources.sinks import folder_exists, subfolders
 from ledgerlens.sources.tables import LEDGER_SCHEMA
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
@@ -47,18 +47,9 @@ def ledger_table_source(spark: SparkSession, path: str, files_per_batch: int | N
 SNAPSHOT_EVERY = 10
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of the folders in ``path``; none if it doesn't exist."""
-    if not folder_exists(spark, path):
-        return []
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory())
-
-
 def _newest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> tuple[str | None, int]:
     """Folder and last batch of a table's newest finished snapshot, of those before a batch if given; -1 without one."""
-    for name in reversed(_children(spark, f"{table}-snapshots")):
+    for name in reversed(subfolders(spark, f"{table}-snapshots")):
         if (before is None or int(name.split("-")[0]) < before) and folder_exists(spark, f"{table}-snapshots/{name}/_SUCCESS"):
             return f"{table}-snapshots/{name}", int(name.split("-")[0])
     return None, -1
@@ -68,7 +59,7 @@ def _read_changelog(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """Rows of the newest snapshot and of the batches after it, with their ``batch_id``; an empty table before the first batch."""
     schema = f"{schema}, batch_id int"
     snapshot, last = _newest_snapshot(spark, table)
-    later = [f"{table}/{name}" for name in _children(spark, table) if name.startswith("batch_id=") and int(name.split("=")[1]) > last]
+    later = [f"{table}/{name}" for name in subfolders(spark, table) if name.startswith("batch_id=") and int(name.split("=")[1]) > last]
     rows = spark.read.schema(schema).parquet(snapshot) if snapshot else spark.createDataFrame([], schema)
     return rows.unionByName(spark.read.schema(schema).option("basePath", table).parquet(*later)) if later else rows
 
