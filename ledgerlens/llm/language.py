@@ -25,22 +25,37 @@ UNKNOWN = "und"
 #: Texts are of like length if their numbers of different n-grams have the same power of two below.
 LENGTHS = SIZE.bit_length()
 _OTHER = re.compile(r"[\W\d_]+")
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; signs like a half or a circled number are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 def ngram_counts(text: str | None, block: int = 1 << 20) -> np.ndarray:
-    """Counts of hashed letter runs over the whole text, taken in blocks to bound memory."""
+    """Counts of hashed letter runs over the whole text, taken in blocks to bound memory.
+
+    A block ends with a word, and the last letters go over into the next one, so blocks don't change the counts.
+    """
     counts = np.zeros(SIZE, np.float32)
-    for at in range(0, len(text or ""), block):
-        letters = f" {_OTHER.sub(' ', text[at : at + block].lower()).strip()} "
+    at, before, counted = 0, " ", 0
+    while text and at < len(text):
+        rest = _OTHER.search(text, at + block)
+        end = rest.start() if rest else len(text)
+        letters = before + _OTHER.sub(" ", text[at:end].lower()).lstrip(" " if before[-1] == " " else "")
+        at = end
+        if at == len(text) or not has_letter(text[at:]):
+            letters, at = letters.rstrip(" ") + " ", len(text)
         codes = np.frombuffer(letters.encode("utf-32-le", "replace"), "<u4")
         run = np.zeros(len(codes), np.uint32)
         for n, factor in enumerate(_FACTORS):
             if len(codes) <= n:
                 break
             run = run[: len(codes) - n] * np.uint32(31) + codes[n:] * factor
-            counts += np.bincount(run >> np.uint32(20), minlength=SIZE)
+            counts += np.bincount(run[max(0, counted - n) :] >> np.uint32(20), minlength=SIZE)
+        before = letters[1 - len(_FACTORS) :]
+        counted = len(before)
     return counts
 
 
@@ -68,7 +83,7 @@ class LanguageModel:
         logs = np.log1p([ngram_counts(text) for text in texts])
         near = self.vectors(logs) @ self.centroids.T
         best = near.argmax(1)
-        return [(self.languages[b], float(np.clip(row[b], 0, 1)), bool(row[b] < self.least[b, length])) if text and _LETTER.search(text) else (UNKNOWN, 0.0, True)
+        return [(self.languages[b], float(np.clip(row[b], 0, 1)), bool(row[b] < self.least[b, length])) if has_letter(text) else (UNKNOWN, 0.0, True)
                 for text, row, b, length in zip(texts, near, best, _lengths(logs))]
 
 
@@ -122,7 +137,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 3, sample: int = 4000) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Half precision and compressed: the sample passes through the memory of the driver.
         for batch in batches:
-            logs = [zlib.compress(np.log1p(ngram_counts(t)).astype("<f2").tobytes(), 1) if _LETTER.search(t) else None for t in batch.column("text").to_pylist()]
+            logs = [zlib.compress(np.log1p(ngram_counts(t)).astype("<f2").tobytes(), 1) if has_letter(t) else None for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(logs, pa.binary())], ["lang", "logs"])
 
     rows = sorted((lang, bytes(logs)) for lang, logs in drawn.mapInArrow(count, "lang string, logs binary").where("logs is not null").collect())

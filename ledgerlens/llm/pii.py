@@ -9,6 +9,7 @@ for, so what is found in the rewritten text is reported where it stands in the s
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,14 +20,17 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.texts import read_documents, small_batches
 
 KINDS = ("email", "ip", "card", "phone")
+#: Addresses are found from their sign on, to both sides: long runs of letters without one take no time.
+NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: A match never starts within a run of digits, since it would have started with the run.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 #: A text without this sign holds none of the kind.
-SIGN = {"email": "@", "ip": ".", "phone": "+"}
+SIGN = {"ip": ".", "phone": "+"}
 
 #: Cyrillic and Greek letters, and the ASCII letters that they look like.
 LOOKALIKES = dict(zip("аеорсухіјѕАВЕКМНОРСТХІЈЅοαΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsABEKMHOPCTXIJSoaABEZHIKMNOPTYX"))
@@ -40,8 +44,9 @@ SPELLED = re.compile(rf"\b{_DIGIT}(?:[\x20-]{_DIGIT})*\b")
 #: Digits, some of them spelled, with the signs that numbers have between them.
 MIXED = re.compile(rf"\+?(?:[0-9]|\b{_DIGIT}\b)(?:[\x20().-]*(?:[0-9]|\b{_DIGIT}\b)){{3,}}")
 _AT, _DOT = r"(?:\x20?[\[({]\x20?at\x20?[\])}]\x20?|\x20at\x20|\x20?@\x20?)", r"(?:\x20?[\[({]\x20?(?:dot|\.)\x20?[\])}]\x20?|\x20dot\x20|\.)"
-#: An address with at least one word or bracket for a sign.
-SPOKEN = re.compile(rf"(?i)[a-z0-9._%+-]+({_AT})[a-z0-9-]+((?:{_DOT}[a-z0-9-]+)+)")
+#: The sign of an address, perhaps as a word or in brackets, and the host after it.
+SPOKEN_SIGN = re.compile(f"(?i){_AT}")
+SPOKEN_HOST = re.compile(rf"(?i)[a-z0-9-]+((?:{_DOT}[a-z0-9-]+)+)")
 SPOKEN_HINT = re.compile(r"(?i)[\[({\x20](?:at|dot|\.)[\])}\x20]")
 
 
@@ -54,14 +59,43 @@ def _holds(kind: str, found: str) -> bool:
     """The checks that a match must pass beyond its pattern."""
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in found.split("."))
-    digits = re.sub("[^0-9]", "", found) if kind != "email" else ""
-    return {"email": True, "card": 16 <= len(digits) <= 19 and _luhn(digits), "phone": 8 <= len(digits) <= 15}[kind]
+    digits = re.sub("[^0-9]", "", found)
+    return 16 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
+
+
+def _name_start(text: str, sign: int, after: int) -> int:
+    """Where the name that ends at ``sign`` starts, not before ``after``."""
+    while sign > after and text[sign - 1] in NAME:
+        sign -= 1
+    return sign
+
+
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    end, sign = 0, text.find("@")
+    while sign >= 0:
+        start = _name_start(text, sign, end)
+        host = HOST.match(text, sign) if start < sign else None
+        if host:
+            end = host.end()
+            yield start, end
+        sign = text.find("@", max(sign + 1, end))
+
+
+def _spoken_addresses(text: str) -> Iterator[tuple[re.Match[str], re.Match[str]]]:
+    """Sign and host of each address, also of those without a disguise."""
+    end, sign = 0, SPOKEN_SIGN.search(text)
+    while sign:
+        host = SPOKEN_HOST.match(text, sign.end()) if _name_start(text, sign.start(), end) < sign.start() else None
+        if host:
+            end = host.end()
+            yield sign, host
+        sign = SPOKEN_SIGN.search(text, max(sign.start() + 1, end))
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """Undisguised spans as (kind, start, end), by kind and start."""
-    return [(kind, *m.span()) for kind in KINDS if SIGN.get(kind, "") in text
-            for m in PATTERNS[kind].finditer(text) if _holds(kind, m[0])]
+    return [("email", *span) for span in _emails(text)] + [
+        (kind, *m.span()) for kind in PATTERNS if SIGN.get(kind, "") in text for m in PATTERNS[kind].finditer(text) if _holds(kind, m[0])]
 
 
 def _digits(run: re.Match[str]) -> str:
@@ -87,13 +121,12 @@ def reveal(text: str) -> tuple[str, np.ndarray] | None:
     plain = text.translate(TO_ASCII) if not text.isascii() and DISGUISED_LETTER.search(text) else text
     edits = [(*run.span(), _digits(run)) for run in _spelled_runs(plain)]
     if SPOKEN_HINT.search(plain) or " @" in plain or "@ " in plain:
-        for m in SPOKEN.finditer(plain):
-            if m[1] != "@" or re.search(r"(?i)dot|[\[({]", m[2]):
-                # A bare word "at" needs a "dot" or bracket beside it, or it is prose.
-                if m[1].lower() == " at " and not re.search(r"(?i)dot|[\[({]", m[2]):
-                    continue
-                edits.append((*m.span(1), "@"))
-                edits += [(m.start(2) + d.start(), m.start(2) + d.end(), ".") for d in re.finditer("(?i)" + _DOT, m[2])]
+        for sign, host in _spoken_addresses(plain):
+            # A bare word "at" needs a "dot" or bracket beside it, or it is prose.
+            if sign[0].lower() in ("@", " at ") and not re.search(r"(?i)dot|[\[({]", host[1]):
+                continue
+            edits.append((*sign.span(), "@"))
+            edits += [(host.start(1) + d.start(), host.start(1) + d.end(), ".") for d in re.finditer("(?i)" + _DOT, host[1])]
     if plain == text and not edits:
         return None
     out, starts, at = [], [], 0
@@ -113,10 +146,12 @@ def find_spans(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple
     if shown is None:
         return base, base
     more = []
+    known = {kind: [(s, e) for k, s, e in base if k == kind] for kind in KINDS}
     for kind, start, end in plain_spans(shown[0]):
-        source = int(shown[1][start]), int(shown[1][end])
-        if all(source[1] <= s or e <= source[0] for k, s, e in base if k == kind):
-            more.append((kind, *source))
+        start, end = int(shown[1][start]), int(shown[1][end])
+        before = bisect_left(known[kind], (end,))  # spans of a kind are in order, so the last that starts earlier reaches furthest
+        if not before or known[kind][before - 1][1] <= start:
+            more.append((kind, start, end))
     return base, sorted(base + more, key=lambda x: (KINDS.index(x[0]), x[1]))
 
 
