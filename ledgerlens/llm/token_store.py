@@ -31,7 +31,7 @@ BLOCK_SCHEMA = "shard int, start long, dictionary_sha256 string, doc_ids array<l
 
 
 def train_dictionary(documents: DataFrame, tokenizer_path: str, size: int = 64 << 10, sample: int = 1000, sample_bytes: int = 16 << 10) -> bytes:
-    """A dictionary fitted on the ids of ``sample`` documents at most, of each up to ``sample_bytes``.
+    """A dictionary fitted on the ids of about ``sample`` documents from all over the table, of each up to ``sample_bytes``.
 
     With too few ids to train on, their plain bytes serve; without any, a dictionary of zeros.
     """
@@ -41,7 +41,8 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str, size: int = 64 <
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([ids[:sample_bytes] for ids in tokenizer.ids(batch.column("text").to_pylist())], pa.binary())], ["ids"])
 
-    rows = documents.select("text").where("length(text) > 0").limit(sample).mapInArrow(encode, "ids binary").collect()
+    drawn = documents.select("text").sample(min(1.0, sample / max(1, documents.count())), seed=7)
+    rows = drawn.where("length(text) > 0").mapInArrow(encode, "ids binary").collect()
     samples = [bytes(row["ids"]) for row in rows if row["ids"]]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()

@@ -9,29 +9,33 @@ so most pieces are looked up; those not seen before are encoded together, many i
 from __future__ import annotations
 
 import os
-import re
+import string
 from functools import lru_cache
-from itertools import filterfalse
 
 import numpy as np
 
 #: Little-endian unsigned 32-bit, the form of all ids here.
 ID_TYPE = np.dtype("<u4")
-#: Runs of white space, and white space other than blanks and line breaks: such texts are encoded whole.
-IRREGULAR_SPACE = re.compile(r"\s[ \n]|[^\S \n]")
+#: White space other than blanks and line breaks. Texts that hold it, or white space in a row, are encoded whole.
+OTHER_SPACE = [chr(i) for i in range(0x3001) if chr(i).isspace() and chr(i) not in " \n"]
+SPACE_IN_A_ROW = ("  ", " \n", "\n ", "\n\n")
 #: Marks at the end of a word are words of their own to a tokenizer.
-MARKS = ".,;:!?"
+MARKS = string.punctuation
 #: Marks the first word of a text, which has no white space before it. Regular texts don't hold this character.
 FIRST = "\r"
 
 
 class _Known(dict):
-    """Remembered words; others are looked up among those encoded last."""
+    """Ids of words. A word looked up for the first time gets a place that is filled later."""
 
-    latest: dict[str, bytes] = {}
+    def __init__(self) -> None:
+        super().__init__()
+        self.places: dict[str, bytearray] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        return self.latest[word]
+    def __missing__(self, word: str) -> bytearray:
+        if word not in self.places:
+            self.places[word] = bytearray()
+        return self.places[word]
 
 
 class WordTokenizer:
@@ -41,7 +45,7 @@ class WordTokenizer:
     characters. Strings of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000, max_length: int = 40, row_words: int = 200):
+    def __init__(self, path: str, max_words: int = 800_000, max_length: int = 40, row_words: int = 200):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -52,27 +56,33 @@ class WordTokenizer:
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers; none for null."""
-        split: list[list[str] | None] = []
-        unknown: set[str] = set()
+        look_up, found = self.known.__getitem__, []
         for text in texts:
-            if text and IRREGULAR_SPACE.search(text):
-                split.append(None)
-                continue
-            words = text.replace("\n", " \n").split(" ") if text else []
-            if words:
+            if not text:
+                found.append([])
+            elif any(map(text.__contains__, SPACE_IN_A_ROW)) or any(map(text.__contains__, OTHER_SPACE)):
+                found.append([self._encode(text)])
+            else:
+                words = text.replace("\n", " \n").split(" ")
                 words[0:1] = [FIRST + words[0]] if words[0] else []
-            unknown.update(filterfalse(self.known.__contains__, words))
-            split.append(words)
-        ends = {word: core for word in unknown if (core := word.rstrip(MARKS)) != word and core[-1:].isalnum()}
-        cores = {*ends.values(), *(FIRST + word[len(core) :] for word, core in ends.items())}
-        self.known.latest = new = self._encode_words((unknown - ends.keys()) | set(filterfalse(self.known.__contains__, cores)))
-        new.update([(word, self.known[core] + self.known[FIRST + word[len(core) :]]) for word, core in ends.items()])
-        room = self.max_words - len(self.known)
+                found.append(list(map(look_up, words)))
+        self._fill_places()
+        return [b"".join(row) for row in found]
+
+    def _fill_places(self) -> None:
+        """Encode the words that were looked up for the first time, and forget those beyond the limits."""
+        known, places = self.known, self.known.places
+        known.places = {}
+        ends = {word: core for word in places if (core := word.rstrip(MARKS)) != word and core[-1:].isalnum()}
+        parts = {*ends.values(), *(FIRST + word[len(core) :] for word, core in ends.items())}
+        new = self._encode_words((places.keys() - ends.keys()) | {part for part in parts if part not in known})
+        ids_of = lambda part: new[part] if part in new else known[part]
+        new.update([(word, ids_of(core) + ids_of(FIRST + word[len(core) :])) for word, core in ends.items()])
+        for word, place in places.items():
+            place += new[word]
+        room = self.max_words - len(known)
         if room > 0:
-            self.known.update([(word, ids) for word, ids in new.items() if len(word) <= self.max_length][:room])
-        look_up = self.known.__getitem__
-        return [self._encode(text) if words is None else b"".join(map(look_up, words))
-                for text, words in zip(texts, split)]
+            known.update([(word, ids) for word, ids in new.items() if len(word) <= self.max_length][:room])
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
@@ -81,15 +91,19 @@ class WordTokenizer:
         """Ids of each word with the white space before it, nearly all encoded in rows."""
         alone = {word for word in words if word in ("", "\n") or word[0] == FIRST}
         found = {word: self._encode(word[1:] if word[:1] == FIRST else word or " ") for word in alone}
-        rest = list(words - alone)
         # In rows of some words: the library's time for a text grows faster than its length.
+        rest = sorted(words - alone, key=str.isalpha)
         rows = [rest[at : at + self.row_words] for at in range(0, len(rest), self.row_words)]
         pieces = [[word if word[0] == "\n" else " " + word for word in row] for row in rows]
         encodings = self.tokenizer.encode_batch(["".join(row) for row in pieces], add_special_tokens=False)
         for row, parts, encoding in zip(rows, pieces, encodings):
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            last = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 1]
-            stops = 4 * np.searchsorted(last, np.cumsum([len(part) for part in parts]), side="right")
+            ids, units = np.array(encoding.ids, ID_TYPE).tobytes(), np.array(encoding.word_ids, np.int64)
+            if len(units) and units[-1] + 1 == len(row) and all(map(str.isalpha, row)):
+                # The library took each word as one unit, as it does with letters alone.
+                stops = 4 * np.searchsorted(units, np.arange(len(row)), side="right")
+            else:
+                last = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 1]
+                stops = 4 * np.searchsorted(last, np.cumsum([len(part) for part in parts]), side="right")
             start = 0
             for word, stop in zip(row, stops.tolist()):
                 found[word] = ids[start:stop]

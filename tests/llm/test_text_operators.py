@@ -37,6 +37,16 @@ def test_word_tokens_equal_whole_encodings(texts):
         assert tokenizer.ids(texts) == whole == tokenizer.ids(texts)
 
 
+def test_word_tokens_of_random_marks_and_spaces():
+    rnd = random.Random(8)
+    parts = ["a", "The", "don't", "x's", "é", "ß1", "12", "'s", "'", "_", "-", "...", "$$$", ",***", "!?", '"', " ", " ", " ", "\n", "\t", "\xa0", "\u3000", "\u0301", "木", "<|endoftext|>", "\r"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(1, 12))) for _ in range(4000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name), max_words=300)
+        whole = [np.array(tokenizer.tokenizer.encode(t, add_special_tokens=False).ids, ID_TYPE).tobytes() for t in texts]
+        assert [ids for at in range(0, len(texts), 100) for ids in tokenizer.ids(texts[at : at + 100])] == whole
+
+
 def test_packed_pieces_and_store_hold_every_id(spark, documents, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack_documents(documents, path, longest=16).toPandas()
