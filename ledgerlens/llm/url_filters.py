@@ -20,8 +20,8 @@ from ledgerlens.sources.tables import table_path
 
 #: Rules of the stored pages: host, start of the path, verdict.
 PAGE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
-#: Largest filter that is sent with a task. It holds some 10 million rules.
-MAX_FILTER_BYTES = 64 << 20
+#: Largest filter that is sent with a task. Lists that need a larger one are joined with the keys.
+MAX_FILTER_BYTES = 8 << 20
 
 
 def host_and_path(url: str | Column) -> tuple[Column, Column]:
@@ -74,43 +74,60 @@ class Cascade:
         return found
 
 
-def _filled(keys: DataFrame, n_keys: int, rate: float, level: int) -> _Filter:
-    """A Bloom filter over the ``key`` column with about this rate of false positives."""
+def _sized(n_keys: int, rate: float, level: int) -> _Filter:
+    """An empty Bloom filter for so many keys with about this rate of false positives."""
     hashes = max(1, round(-math.log2(rate)))
-    bits = 8 * math.ceil(n_keys * hashes / math.log(2) / 8 + 1)
-    if bits / 8 > MAX_FILTER_BYTES:
-        raise ValueError(f"{n_keys} listed keys need a filter of {bits // 8} bytes; at most {MAX_FILTER_BYTES} can be sent with a task")
-    made = _Filter(bits, [1000 * level + i for i in range(hashes)])
-    marks = (keys.select(F.explode(F.array(*made.positions(F.col("key")))).alias("at"))
-             .groupBy(F.floor(F.col("at") / 8).alias("id"))
-             .agg(F.bit_or(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (F.col("at") % 8 + 1).cast("int"))).alias("byte")))
-    row = (keys.sparkSession.range(bits // 8).join(marks, "id", "left")
-           .agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("byte", F.lit(0)).alias("byte")))).alias("bytes"))
-           .select(F.unhex(F.array_join(F.transform("bytes", lambda x: F.lpad(F.hex(x["byte"].cast("long")), 2, "0")), "")).alias("content")))
-    made.content = bytes(row.first()["content"])
-    return made
-
-
-def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
-    """Filters over distinct keys (column ``key``): the listed ones, then in turn those let through wrongly."""
-    inside = materialize(universe.join(F.broadcast(listed) if listed.limit(10_001).count() <= 10_000 else listed, "key", "left_semi"), "listed-keys")
+    return _Filter(8 * math.ceil(n_keys * hashes / math.log(2) / 8 + 1), [1000 * level + i for i in range(hashes)])
+
+
+def _fill(made: _Filter, keys: DataFrame) -> None:
+    """Marks the ``key`` column. Tasks build the content in blocks of equal size; blocks without marks are zeros."""
+    at = F.col("at") + 1
+    blocks = (keys.select(F.explode(F.array(*made.positions(F.col("key")))).alias("at"))
+              .groupBy(F.bitmap_bucket_number(at).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")))
+    found = {row["block"]: bytes(row["bits"]) for row in blocks.collect()}  # MAX_FILTER_BYTES in all, at most
+    size = len(next(iter(found.values())))
+    made.content = b"".join(found.get(i + 1, bytes(size)) for i in range(math.ceil(made.bits / 8 / size)))
+
+
+def _listed_keys(universe: DataFrame, listed: DataFrame) -> DataFrame:
+    """The keys of the universe that are listed."""
+    return materialize(universe.join(F.broadcast(listed) if listed.limit(10_001).count() <= 10_000 else listed, "key", "left_semi"), "listed-keys")
+
+
+def build_cascade(universe: DataFrame, inside: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Cascade | None:
+    """Filters over distinct keys (column ``key``): those of ``inside``, then in turn those let through wrongly.
+
+    None if a filter would be larger than ``max_bytes``.
+    """
     outside = universe.join(inside, "key", "left_anti")
     n_inside, n_outside, cascade = inside.count(), universe.count(), Cascade()
     while n_inside:
-        rate = min(0.5, n_inside / max(n_outside, 1))
-        cascade.filters.append(level := _filled(inside, n_inside, rate, len(cascade.filters)))
+        level = _sized(n_inside, min(0.5, n_inside / max(n_outside, 1)), len(cascade.filters))
+        if level.bits / 8 > max_bytes:
+            return None
+        _fill(level, inside)
+        cascade.filters.append(level)
         passed = materialize(outside.where(level.has(F.col("key"))), "passed-keys")
         inside, outside = passed, inside
         n_inside, n_outside = passed.count(), n_inside
     return cascade
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
+def _judged_by_join(urls: DataFrame, keys: Column, blocked: DataFrame, allowed: DataFrame) -> DataFrame:
+    """``_url, rule, verdict`` of each different URL that a rule fits, for lists of any length."""
+    verdicts = blocked.withColumn("verdict", F.lit("block")).unionByName(allowed.withColumn("verdict", F.lit("allow")))
+    offered = urls.select("_url", F.posexplode(keys).alias("place", "key")).join(verdicts, "key")
+    return offered.groupBy("_url").agg(F.min(F.struct("place", "key", "verdict")).alias("best")).select("_url", F.col("best.key").alias("rule"), "best.verdict")
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """Adds ``host``, ``path``, ``rule`` and ``verdict`` to the pages, replacing columns of these names.
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block), each rule once. The
     longest rule that fits decides; a URL that no rule fits is allowed, with a null rule. Null
-    and empty URLs have an empty host and path. Without rules every page is allowed.
+    and empty URLs have an empty host and path. Without rules every page is allowed. Lists whose filters would
+    exceed ``max_filter_bytes`` are joined with the different URLs instead, with the same result.
     """
     host, path = host_and_path(url)
     rest = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
@@ -120,7 +137,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     keys = pages.select(F.explode(rule_keys(host, path, lengths)).alias("key")).distinct()
     universe = materialize(keys, "url-keys")
     listed = rules.select(F.concat("host", "path").alias("key"), "verdict")
-    blocked, allowed = (build_cascade(universe, listed.where(F.col("verdict") == kind).select("key").distinct()) for kind in ("block", "allow"))
+    inside = [_listed_keys(universe, listed.where(F.col("verdict") == kind).select("key").distinct()) for kind in ("block", "allow")]
+    blocked, allowed = (build_cascade(universe, keys, max_filter_bytes) for keys in inside)
+    if blocked is None or allowed is None:
+        url_host, url_path = host_and_path("_url")
+        ruled = _judged_by_join(pages.select(F.col(url).alias("_url")).distinct(), rule_keys(url_host, url_path, lengths), *inside)
+        kept = pages.select(F.struct(*rest).alias("_page"), host.alias("host"), path.alias("path"), F.col(url).alias("_of"))
+        return kept.join(ruled, F.col("_of") == F.col("_url"), "left").select("_page.*", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"))
     fits = F.filter(rule_keys(host, path, lengths), lambda key: blocked.contains(key) | allowed.contains(key))
     judged = pages.select(*rest, host.alias("host"), path.alias("path"), F.get(fits, F.lit(0)).alias("rule"))
     return judged.withColumn("verdict", F.when(F.col("rule").isNotNull() & blocked.contains(F.col("rule")), "block").otherwise("allow"))
