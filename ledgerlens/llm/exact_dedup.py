@@ -48,10 +48,10 @@ def _keyed(groups: DataFrame, parts: int) -> DataFrame:
     return groups.withColumn("_digest", key).withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
 
 
-def publish(groups: DataFrame) -> Snapshot:
-    """A snapshot of text groups, each text once."""
+def publish(groups: DataFrame, batch_rows: int = 0) -> Snapshot:
+    """A snapshot of text groups, each text once, in parts that also suit a batch of so many rows."""
     groups = materialize(groups, "text-groups")
-    parts = groups.count() // KEYS_PER_FILTER + 1
+    parts = max(groups.count(), batch_rows) // KEYS_PER_FILTER + 1
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"part": rows["part"].iloc[:1], "content": [fuse_filter.build(rows["_digest"].to_numpy(np.int64).view(np.uint64))]})
@@ -86,7 +86,7 @@ def dedup(batches: Iterator[DataFrame] | list[DataFrame]) -> DataFrame:
     """Text groups over batches of digests, each screened against the snapshot of those before."""
     groups = None
     for batch in batches:
-        groups = _grouped(batch) if groups is None else add_batch(publish(groups), batch)
+        groups = _grouped(batch) if groups is None else add_batch(publish(groups, batch.count()), batch)
     return groups
 
 
