@@ -75,7 +75,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame | tuple[float, ...], sh
             .withColumn("_before", F.sum("_words").over(running) - F.col("_words"))
             .where((F.col("_before") < F.col("_rest")) & (F.col("_before") + F.col("_words") >= F.col("_rest")))
             .select(F.col("_of").alias("_end_of"), F.col("_slot").alias("_end"), "_before"))
-    placed = placed.join(ends, F.col("_of").eqNullSafe(F.col("_end_of")), "left")
+    # Written first: its size is known then, and a short list is sent to the documents.
+    placed = placed.join(materialize(ends, "source-ends"), F.col("_of").eqNullSafe(F.col("_end_of")), "left")
     inside = placed.where(F.col("_slot") == F.col("_end"))
     until = F.sum("size").over(Window.partitionBy("_of").orderBy("_key", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     inside = inside.withColumn("_drawn", (F.col("_before") + until - F.col("size") / 2 <= F.col("_rest")).cast("int"))
