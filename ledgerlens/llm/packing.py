@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.texts import read_documents, small_batches
 from ledgerlens.llm.word_tokens import ID_TYPE, word_tokenizer
+from ledgerlens.session import scratch_dir
 
 END_ID = 1
+PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long"
+SEQUENCE_SCHEMA = f"{PIECE_SCHEMA}, sequence_id long, offset long"
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -50,7 +53,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, longest: int = 204
                                              ["doc_id", "start", "length", "ids", "doc_tokens"])
 
     small_batches(documents.sparkSession)
-    pieces = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, "doc_id long, start long, length long, ids binary, doc_tokens long")
+    pieces = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, PIECE_SCHEMA)
     return pieces.select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
 
@@ -59,10 +62,21 @@ def write_sequences(sequences: DataFrame, path: str) -> None:
     sequences.withColumn("bucket", F.col("length")).write.partitionBy("bucket").parquet(path)
 
 
+def read_sequences(spark: SparkSession, path: str, length: int | None = None) -> DataFrame:
+    """Written sequences, all or those of one length."""
+    stored = spark.read.schema(f"{SEQUENCE_SCHEMA}, bucket long").parquet(path)
+    return (stored if length is None else stored.where(F.col("bucket") == length)).drop("bucket")
+
+
 def packed_pieces(documents: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids, by the byte-level vocabulary in ``$TOKENIZER_DIR``."""
-    packed = pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    """Packed pieces with the CRC-32 of their ids, by the byte-level vocabulary in ``$TOKENIZER_DIR``.
+
+    The sequences are written by length beside the checkpoints and read back.
+    """
+    spark = documents.sparkSession
+    path = scratch_dir(spark, f"sequences-{os.urandom(8).hex()}")
+    write_sequences(pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), path)
+    return read_sequences(spark, path).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,6 +133,41 @@ def test_url_rules(spark):
     assert found == {u: (rule, "block" if rule in ("net/", "b.org/x") else "allow") for u, rule in urls.items()}
 
 
+def test_url_rules_match_brute_force(spark):
+    rnd = random.Random(6)
+    hosts, paths = ["a.b.net", "b.net", "net", "b.org", "xb.org", "org", "c.b.org"], ["/", "/en/", "/en/x", "/de", ""]
+    rules = {(rnd.choice(hosts), rnd.choice(paths[:4])): rnd.choice(["block", "allow"]) for _ in range(12)}
+    urls = [f"http://{rnd.choice(['', 'www.', 'w.'])}{rnd.choice(hosts)}{rnd.choice(paths)}{rnd.choice(['', 'x', '?q=/en/'])}" for _ in range(300)] + [None, "", "net/"]
+    want = []
+    for url in urls:
+        rest = url.split("://", 1)[1].split("?")[0] if "://" in (url or "") else ""
+        host, path = rest.split("/")[0], rest[len(rest.split("/")[0]) :]
+        fits = [(len(h + p), len(h), h + p, v) for (h, p), v in rules.items() if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        want.append((host, path, *(max(fits)[2:] if fits else (None, "allow"))))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    given = spark.createDataFrame([(*rule, verdict) for rule, verdict in rules.items()], "host string, path string, verdict string")
+    for largest in (url_filters.MAX_FILTER_BYTES, 0):  # by filters, and by a join as for very long lists
+        found = url_filters.judge_urls(pages, given, max_filter_bytes=largest).orderBy("page_id").collect()
+        assert [tuple(r)[2:] for r in found] == want
+    assert url_filters.judge_urls(pages.where("false"), given).count() == 0
+
+
+def test_sequences_are_stored_by_length(spark, documents, scratch):
+    pieces = packing.pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), longest=16)
+    packing.write_sequences(pieces, f"{scratch}/sequences")
+    stored = packing.read_sequences(spark, f"{scratch}/sequences")
+    assert stored.columns == pieces.columns and stored.exceptAll(pieces).isEmpty() and stored.count() == pieces.count()
+    assert {r["length"] for r in packing.read_sequences(spark, f"{scratch}/sequences", 8).collect()} == {8}
+    found = packing.packed_pieces(documents).toPandas()
+    assert (found.groupby("doc_id", dropna=False)["length"].sum() == found.groupby("doc_id", dropna=False)["doc_tokens"].first()).all()
+    assert packing.packed_pieces(documents.where("false")).count() == 0
+
+
+def test_parts_of_a_snapshot_suit_the_batch(spark):
+    groups = spark.createDataFrame([("ab", 1, 1, 1)], "text_sha256 string, n_bytes int, keep_id long, group_size long")
+    assert exact_dedup.publish(groups, 10 * exact_dedup.KEYS_PER_FILTER).parts == 11
+
+
 def test_top_products_match_brute_force(spark):
     rnd = np.random.default_rng(4)
     vectors = rnd.integers(-9, 9, (300, 6)).astype(float)
