@@ -32,9 +32,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and drops documents so that the sources have their target sizes; rows without an ID stay once."""
-    copies = mixing.mix_sources(docs, mixing.SOURCE_WEIGHTS).where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    joined = docs.join(copies, F.col("doc_id") == F.col("_id"), "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
-    return joined.where("_copies > 0").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)
+    copies = mixing.mix_sources(docs, mixing.SOURCE_WEIGHTS).where("doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    # Documents stand in one column, so that theirs can have any names.
+    joined = docs.select(F.struct("*").alias("document")).join(copies, F.col("document.doc_id") == copies["doc_id"], "left")
+    times = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))
+    return joined.select("document", F.explode(times)).select("document.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
