@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import scenarios, value
-from ledgerlens.operators.cleaning import ledger_rows
+from ledgerlens.operators import scenarios, segments, value
+from ledgerlens.operators.cleaning import ledger_rows, usable_purchases
+from ledgerlens.session import output_dir
+from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import read_ledger, read_profiles, read_segment_settings
 
 
@@ -52,3 +54,15 @@ def scenario_clv_impact(spark: SparkSession, folder: str) -> DataFrame:
     s = scenario.select("customer_id", F.col("clv_simple").alias("scenario_clv"),
                         F.col("clv_category").alias("scenario_tier"))
     return b.join(s, "customer_id", "left")
+
+
+def behaviour_segments(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each customer's segment as found from buying behaviour, whatever segment the ledger names.
+
+    The settings that scenarios need of each segment are written as the newest table under ``<out_dir>/settings``,
+    the customers as that under ``<out_dir>/customers``.
+    """
+    target = output_dir(spark, "behaviour_segments", out_dir)
+    customers = sinks.write_results(segments.behaviour_segments(usable_purchases(read_ledger(spark, folder))), f"{target}/customers")
+    sinks.write_results(segments.segment_settings(customers), f"{target}/settings")
+    return customers.select("customer_id", "avg_check", "weeks_between", "group_number")
