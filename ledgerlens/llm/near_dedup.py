@@ -134,16 +134,20 @@ def _first_pairs(few: DataFrame, crowded: DataFrame) -> DataFrame:
     return pairs.where(equal > PARTS // 2).select("a", "b", "n_a", "n_b")
 
 
-def _common_shingles(sets: DataFrame) -> np.ndarray:
-    """A bitmap over the upper 24 bits of shingles: those that more than a few of the sets have."""
-    split = lambda batches: (pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *(np.unique(np.frombuffer(x, "<u4") >> 8) for x in batch.column("shingles").to_pylist())]).astype(np.int64))], ["slot"]) for batch in batches)
-    slots = sets.select("shingles").mapInArrow(split, "slot long").groupBy("slot").count().where(F.col("count") > FEW)
-    rows = slots.groupBy(F.bitmap_bucket_number(F.col("slot") + 1).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("slot") + 1)).alias("bits")).collect()
-    common = np.zeros(1 << 24, bool)
-    for bucket, bits in rows:  # 512 rows of 4 KB at most
-        found = np.unpackbits(np.frombuffer(bytes(bits), np.uint8), bitorder="little").astype(bool)
-        common[(bucket - 1) * len(found) : bucket * len(found)] = found
-    return np.packbits(common, bitorder="little")
+def _common_shingles(sets: DataFrame) -> DataFrame:
+    """``id, common`` of the sets that hold shingles which more than a few sets have: these shingles, rarest first."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(np.frombuffer(x, "<u4")).astype(np.int64) for x in batch.column("shingles").to_pylist()]
+            ids = np.repeat(batch.column("id").to_numpy(), np.array([len(x) for x in found], np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["id", "shingle"])
+
+    rows = sets.select("id", "shingles").mapInArrow(split, "id long, shingle long")
+    # Written, so that Spark can split the shingles that very many sets have when it joins them.
+    counts = materialize(rows.groupBy("shingle").agg(F.count("*").alias("many")).where(F.col("many") > FEW), "common-shingles")
+    ordered = F.sort_array(F.collect_list(F.struct("many", "shingle"))).getField("shingle")
+    return rows.join(counts, "shingle").groupBy("id").agg(ordered.alias("common"))
 
 
 def _rest_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
@@ -153,16 +157,16 @@ def _rest_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
     meet there. Slots of different parity each hold a shingle that only one of the sets has.
     """
     rest = materialize(rest.join(sets, "id"), "unsettled-sets")
-    common = rest.sparkSession.sparkContext.broadcast(_common_shingles(rest))
+    rest = rest.join(_common_shingles(rest), "id", "left")
 
     def first_quarter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingle, most, documents = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
-            for key, n, root, content in zip(*(batch.column(c).to_pylist() for c in ("id", "n", "root", "shingles"))):
+            for key, n, root, content, common in zip(*(batch.column(c).to_pylist() for c in ("id", "n", "root", "shingles")), batch.column("common")):
                 found = np.unique(np.frombuffer(content, "<u4"))
-                late = common.value[found >> 11] >> (found >> 8 & 7).astype(np.uint8) & 1
-                first = np.argsort(late, kind="stable")[: n - -(-n * PERCENT // 100) + 1]
-                shingle.append(found[first].astype(np.int64))
+                late = common.values.to_numpy() if common.is_valid else np.zeros(0, np.int64)
+                first = np.concatenate([np.setdiff1d(found.astype(np.int64), late, assume_unique=True), late])[: n - -(-n * PERCENT // 100) + 1]
+                shingle.append(first)
                 most.append(n - np.arange(len(first)))
                 slots = np.bincount(found % (64 * len(_PARITY)), minlength=64 * len(_PARITY))
                 documents.append([key, n, root, *np.packbits(slots & 1 == 1).view(np.int64)])
