@@ -103,13 +103,15 @@ def document_statistics(documents: DataFrame) -> DataFrame:
 
 
 def fit_quality(measured: DataFrame, labels: DataFrame, sample: int = 20_000) -> TreeModel:
-    """A model from about ``sample`` labelled rows of ``doc_id, quality``; null labels are left out."""
+    """A model from about ``sample`` labelled rows of ``doc_id, quality``; null labels are left out. Without any, all texts score 0.5."""
     usable = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
     share = min(1.0, sample / max(usable.count(), 1))
     drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).limit(2 * sample)
     rows = sorted((r["doc_id"], r["quality"], *r["statistics"]) for r in measured.join(drawn, "doc_id").collect())
-    table = np.array(rows, float).reshape(len(rows), -1)
-    return fit_trees(table[:, 2:], table[:, 1]) if rows else fit_trees(np.zeros((0, 1)), np.zeros(0))
+    if not rows:
+        return fit_trees(np.zeros((0, 1)), np.zeros(0))
+    table = np.array(rows, float)
+    return fit_trees(table[:, 2:], table[:, 1])
 
 
 def score_quality(measured: DataFrame, model: TreeModel) -> DataFrame:
