@@ -57,13 +57,22 @@ def restatement_stream(source: DataFrame, table: str, checkpoint: str) -> DataSt
 
 
 def _add_known(seen: DataFrame, table: str, batch_id: int) -> None:
-    """Write the figures after a batch: those before it and its new transactions. A replayed batch starts from the same figures."""
+    """Write the figures after a batch. A replayed batch starts from the same figures."""
+    _figures_after(seen, table, batch_id).write.parquet(f"{table}-snapshots/{batch_id:012d}-{uuid.uuid4().hex}")
+
+
+def _figures_after(seen: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """The figures before a batch and its new transactions, in one partition.
+
+    Only the finished sums are brought together. Were they added up in the task that writes them, it would hold the
+    memory of every partition's sums at once.
+    """
     spark = seen.sparkSession
     month = F.trunc("row.date", "month")
     new = (seen.where("since = latest").groupBy(month.alias("month"), F.greatest(month, F.trunc("row.ingested_at", "month")).alias("known"))
            .agg(F.count("*").alias("purchases"), F.sum(F.col("row.amount").cast(MONEY)).cast("decimal(38,4)").alias("revenue")))
     figures = _figures(spark, table, batch_id).unionByName(new).groupBy("month", "known").agg(F.sum("purchases").alias("purchases"), F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
-    figures.coalesce(1).write.parquet(f"{table}-snapshots/{batch_id:012d}-{uuid.uuid4().hex}")
+    return figures.repartition(1)
 
 
 def _figures(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:

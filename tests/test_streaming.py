@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens import streaming
 from ledgerlens.operators.cleaning import usable_purchases
 from ledgerlens.sources.tables import LEDGER_SCHEMA
+from ledgerlens.streaming import watch
 
 
 def _row(txn, cust, day, amount, at, segment="regular"):
@@ -160,3 +161,27 @@ def test_snapshots_bound_what_readers_take(spark, scratch):
     # Batches before the newest snapshot are not read.
     files = streaming.read_customer_metrics(spark, f"{scratch}/metrics").inputFiles()
     assert files and not any(f"batch_id={i}/" in f for f in files for i in range(20))
+
+
+def test_restated_sums_are_not_added_up_in_one_task(spark, scratch):
+    arrived = dt.datetime(2024, 2, 3)
+    seen = spark.createDataFrame([(f"T{i}", (arrived, dt.date(2024, 1 + i % 2, 1), 2.0), arrived, arrived) for i in range(20)],
+                                 "transaction_id string, row struct<ingested_at: timestamp_ntz, date: date, amount: double>, since timestamp, latest timestamp")
+    # As in a stream, which runs without adaptive execution.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    before = {key: spark.conf.get(key) for key in settings}
+    group, context = f"restated-{scratch}", spark.sparkContext
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        context.setJobGroup(group, "figures of a batch")
+        watch._add_known(seen, f"{scratch}/restated", 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    status = context.statusTracker()
+    tasks = [status.getStageInfo(stage).numTasks for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds]
+    assert 7 in tasks and 1 in tasks
+    assert len([f for folder in os.listdir(f"{scratch}/restated-snapshots") for f in os.listdir(f"{scratch}/restated-snapshots/{folder}") if f.endswith(".parquet")]) == 1
+    assert {tuple(r)[2:4] for r in streaming.read_restatements(spark, f"{scratch}/restated").collect()} == {(10, 20.0)}
