@@ -66,3 +66,10 @@ def test_random_text_survives_in_split_files(spark, scratch):
         assert rows(spark, scratch, files, rows_per_range=400) == sorted(want, key=str)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_rows_do_not_read_the_files_again(spark, scratch):
+    uploads = spark.createDataFrame([(1,), (2,)], "upload_id long")
+    table = read_csv_uploads(spark, uploads, stored(scratch, {1: f"{HEADER}\n1,2024-01-01,5,x\n", 2: f"{HEADER}\n", 3: f"{HEADER}\n2,2024-01-01,5,x\n"}))
+    assert [tuple(r) for r in table.collect()] == [(1, "1", "2024-01-01", "5", "x", None)]
+    assert not any(f"{scratch}/uploads" in file for file in table.inputFiles())
